@@ -1,0 +1,240 @@
+"""Plain SQL statements of what the jobs compute, used to test them.
+
+Each constant is a complete DuckDB query over the landing tables registered
+as views under their own names (``clinic_claim_rows``, ``hospital_claim_rows``,
+``edi_claim_lines``, ``landing_files``, ``load_runs``).  They are written the
+brute-force way (a correlated "first run at or after arrival" lookup,
+``row_number`` deduplication) so that they check the Spark plans rather than
+mirror them.  Money is summed as DECIMAL(18,2); UTC dates come from
+``AT TIME ZONE 'UTC'``.
+"""
+
+from __future__ import annotations
+
+# Shared steps: which run loaded which path, the Bronze rows, harmonised and
+# deduplicated claims, Silver and the daily Gold table.
+BASE_CTES = r"""
+WITH feed_loads AS (
+    SELECT run_id, run_at, feed, pos FROM (
+        SELECT run_id, run_at, status, feeds_done,
+               unnest(coalesce(feeds, ['clinic_csv', 'clinic_parquet', 'hospital', 'edi_837'])) AS feed,
+               generate_subscripts(coalesce(feeds, ['clinic_csv', 'clinic_parquet', 'hospital', 'edi_837']), 1) AS pos
+        FROM load_runs)
+    WHERE status <> 'stopped' OR pos <= coalesce(feeds_done, 0)
+),
+paths AS (
+    SELECT feed, file_path, min(landed_at) AS first_landed_at
+    FROM landing_files WHERE feed IS NOT NULL GROUP BY feed, file_path
+),
+assigned AS (
+    SELECT p.feed, p.file_path, p.first_landed_at,
+           (SELECT min(l.run_id) FROM feed_loads l
+             WHERE l.feed = p.feed AND l.run_at >= p.first_landed_at) AS run_id
+    FROM paths p
+),
+loaded AS (
+    SELECT a.feed, a.file_path, a.first_landed_at, a.run_id, r.run_at
+    FROM assigned a JOIN load_runs r USING (run_id)
+),
+bronze_clinic AS (
+    SELECT c.*, l.run_id, l.run_at AS _ingested_at, l.feed
+    FROM clinic_claim_rows c JOIN loaded l
+      ON l.file_path = c.landing_file AND l.first_landed_at = c.landed_at
+     AND l.feed = CASE c.source_format WHEN 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END
+),
+bronze_hospital AS (
+    SELECT h.*, l.run_id, l.run_at AS _ingested_at
+    FROM hospital_claim_rows h JOIN loaded l
+      ON l.feed = 'hospital' AND l.file_path = h.landing_file AND l.first_landed_at = h.landed_at
+),
+bronze_edi AS (
+    SELECT e.*, l.run_id, l.run_at AS _ingested_at,
+           coalesce(CASE WHEN json_valid(e.line) THEN json_type(e.line) = 'OBJECT' END, false) AS is_object
+    FROM edi_claim_lines e JOIN loaded l
+      ON l.feed = 'edi_837' AND l.file_path = e.landing_file AND l.first_landed_at = e.landed_at
+),
+h_clinic AS (
+    SELECT claim_id AS unified_claim_id, patient_id,
+           CASE WHEN regexp_full_match(encounter_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(encounter_date, '%Y-%m-%d') AS DATE) END AS service_date,
+           CASE WHEN regexp_full_match(claim_amount, '-?[0-9]+(\.[0-9]+)?')
+                THEN CAST(claim_amount AS DOUBLE) END AS total_amount,
+           'CLINIC' AS source_system, landing_file, landed_at, _ingested_at,
+           feed, encounter_date AS date_text, claim_amount AS amount_text, doctor_id, diagnosis_code, visit_type
+    FROM bronze_clinic
+),
+h_hospital AS (
+    SELECT hospital_claim_id AS unified_claim_id, patient_id,
+           CASE WHEN regexp_full_match(admission_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(admission_date, '%Y-%m-%d') AS DATE) END AS service_date,
+           total_facility_charges AS total_amount,
+           'HOSPITAL' AS source_system, landing_file, landed_at, _ingested_at,
+           admission_date AS date_text, facility_id, drg_code, discharge_date, admission_date
+    FROM bronze_hospital
+),
+edi_objects AS (
+    SELECT *, json_type(jline, '$.claim_information.total_claim_charge_amount') AS charge_kind
+    FROM (SELECT *, CASE WHEN is_object THEN line END AS jline FROM bronze_edi) WHERE is_object
+),
+h_edi AS (
+    SELECT CASE WHEN json_type(jline, '$.claim_information.claim_id') = 'VARCHAR'
+                THEN jline ->> '$.claim_information.claim_id' END AS unified_claim_id,
+           CASE WHEN json_type(jline, '$.subscriber.patient_id') = 'VARCHAR'
+                THEN jline ->> '$.subscriber.patient_id' END AS patient_id,
+           CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE) AS service_date,
+           CASE WHEN charge_kind IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'INTEGER')
+                THEN CAST(jline ->> '$.claim_information.total_claim_charge_amount' AS DOUBLE) END AS total_amount,
+           'EDI-837' AS source_system, landing_file, landed_at, _ingested_at, jline AS line
+    FROM edi_objects
+    WHERE json_type(jline, '$.claim_information') = 'OBJECT'
+),
+unified AS (
+    SELECT unified_claim_id, patient_id, service_date, total_amount, source_system, landing_file, landed_at, _ingested_at
+    FROM h_clinic
+    UNION ALL
+    SELECT unified_claim_id, patient_id, service_date, total_amount, source_system, landing_file, landed_at, _ingested_at
+    FROM h_hospital
+    UNION ALL
+    SELECT unified_claim_id, patient_id, service_date, total_amount, source_system, landing_file, landed_at, _ingested_at
+    FROM h_edi
+),
+ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY unified_claim_id, source_system
+               ORDER BY _ingested_at DESC NULLS LAST, landed_at DESC NULLS LAST, landing_file DESC NULLS LAST,
+                        patient_id DESC NULLS LAST, service_date DESC NULLS LAST, total_amount DESC NULLS LAST) AS rn,
+           count(*) OVER (PARTITION BY unified_claim_id, source_system) AS n
+    FROM unified
+),
+latest AS (
+    SELECT unified_claim_id, patient_id, service_date, total_amount, source_system, landing_file, landed_at, _ingested_at,
+           CASE WHEN unified_claim_id IS NULL THEN 1 ELSE n END AS deliveries
+    FROM ranked WHERE unified_claim_id IS NULL OR rn = 1
+),
+silver AS (
+    SELECT unified_claim_id, patient_id, service_date, total_amount, source_system FROM latest
+),
+daily AS (
+    SELECT service_date, source_system, count(unified_claim_id) AS total_claim_count,
+           CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
+           max(total_amount) AS max_single_claim_amount
+    FROM silver GROUP BY service_date, source_system
+),
+patients AS (
+    SELECT patient_id, count(unified_claim_id) AS lifetime_visits,
+           CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS lifetime_spend,
+           min(service_date) AS first_visit_date, max(service_date) AS last_visit_date
+    FROM silver GROUP BY patient_id
+)
+"""
+
+BRONZE_INGEST_ALL_FEEDS = BASE_CTES + """
+SELECT l.feed, l.file_path AS landing_file, l.first_landed_at AS landed_at, l.run_id, l.run_at,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM loaded l JOIN (
+    SELECT CASE source_format WHEN 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END AS feed, landing_file, landed_at
+    FROM clinic_claim_rows
+    UNION ALL SELECT 'hospital', landing_file, landed_at FROM hospital_claim_rows
+    UNION ALL SELECT 'edi_837', landing_file, landed_at FROM edi_claim_lines
+) r ON r.feed = l.feed AND r.landing_file = l.file_path AND r.landed_at = l.first_landed_at
+GROUP BY ALL
+"""
+
+BRONZE_INGEST_CLINIC_CSV = BASE_CTES + """
+SELECT claim_id, patient_id, doctor_id, encounter_date, diagnosis_code, claim_amount, visit_type,
+       'clinic_csv' AS _source_feed, landing_file AS _ingested_file_name, _ingested_at
+FROM bronze_clinic WHERE feed = 'clinic_csv'
+"""
+
+BRONZE_INGEST_CLINIC_PARQUET = BASE_CTES + """
+SELECT claim_id, patient_id, doctor_id, encounter_date, diagnosis_code, claim_amount, visit_type,
+       'clinic_parquet' AS _source_feed, landing_file AS _ingested_file_name, _ingested_at
+FROM bronze_clinic WHERE feed = 'clinic_parquet'
+"""
+
+BRONZE_INGEST_HOSPITAL = BASE_CTES + """
+SELECT hospital_claim_id, patient_id, facility_id, admission_date, discharge_date, drg_code, total_facility_charges,
+       'hospital' AS _source_feed, landing_file AS _ingested_file_name, _ingested_at
+FROM bronze_hospital
+"""
+
+BRONZE_CLINIC_COMBINED = BASE_CTES + """
+SELECT claim_id, patient_id, doctor_id, encounter_date, diagnosis_code, claim_amount, visit_type,
+       source_format AS _source_format, landing_file AS _ingested_file_name, _ingested_at
+FROM bronze_clinic
+"""
+
+HARMONISE_CLINIC = BASE_CTES + """
+SELECT unified_claim_id, patient_id, service_date, total_amount, source_system, landing_file, landed_at, _ingested_at
+FROM h_clinic
+"""
+
+HARMONISE_HOSPITAL = BASE_CTES + """
+SELECT unified_claim_id, patient_id, service_date, total_amount, source_system, landing_file, landed_at, _ingested_at
+FROM h_hospital
+"""
+
+HARMONISE_EDI = BASE_CTES + """
+SELECT unified_claim_id, patient_id, service_date, total_amount, source_system, landing_file, landed_at, _ingested_at
+FROM h_edi
+"""
+
+UNIFIED_CLAIMS_UNION = BASE_CTES + "SELECT * FROM unified"
+
+LATEST_CLAIM_PER_KEY = BASE_CTES + "SELECT * FROM latest"
+
+SILVER_UNIFIED_CLAIMS = BASE_CTES + "SELECT * FROM silver"
+
+GOLD_FINANCIAL_SUMMARY_DAILY = BASE_CTES + "SELECT * FROM daily"
+
+GOLD_PATIENT_SUMMARY = BASE_CTES + "SELECT * FROM patients"
+
+LATEST_DAY_METRICS = BASE_CTES + """
+SELECT * FROM daily WHERE service_date = (SELECT max(service_date) FROM daily)
+"""
+
+DAILY_REVENUE_REPORT = BASE_CTES + """
+SELECT service_date, source_system, total_claim_count,
+       CAST(round(CAST(total_revenue AS DECIMAL(38,10)), 2) AS DOUBLE) AS total_revenue_usd,
+       CAST(round(CAST(max_single_claim_amount AS DECIMAL(38,10)), 2) AS DOUBLE) AS highest_single_claim
+FROM daily ORDER BY service_date DESC NULLS LAST, source_system
+"""
+
+TOP_PATIENTS_BY_SPEND = BASE_CTES + """
+SELECT patient_id, lifetime_visits,
+       CAST(round(CAST(lifetime_spend AS DECIMAL(38,10)), 2) AS DOUBLE) AS total_lifetime_spend,
+       first_visit_date, last_visit_date
+FROM patients ORDER BY lifetime_spend DESC NULLS LAST, patient_id ASC NULLS LAST LIMIT 10
+"""
+
+SOURCE_TOTALS = BASE_CTES + """
+SELECT source_system, count(*) AS total_claims,
+       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_dollars,
+       max(service_date) AS most_recent_service
+FROM silver GROUP BY source_system ORDER BY total_claims DESC, source_system
+"""
+
+DUPLICATE_CLAIM_KEYS = BASE_CTES + """
+SELECT unified_claim_id, source_system, count(*) AS duplicate_count
+FROM silver GROUP BY unified_claim_id, source_system HAVING count(*) > 1
+"""
+
+DAILY_ACTIVE_PATIENTS = BASE_CTES + """
+SELECT service_date, source_system, count(DISTINCT patient_id) AS patients, count(*) AS claims
+FROM silver GROUP BY service_date, source_system
+"""
+
+MONTHLY_REVENUE_BY_SOURCE = BASE_CTES + """
+, m AS (SELECT strftime(service_date, '%Y-%m') AS service_month, * FROM silver)
+SELECT service_month, source_system, count(unified_claim_id) AS claim_count,
+       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue, count(DISTINCT patient_id) AS patients
+FROM m GROUP BY service_month, source_system
+UNION ALL
+SELECT service_month, 'ALL', count(unified_claim_id),
+       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE), count(DISTINCT patient_id)
+FROM m GROUP BY service_month
+UNION ALL
+SELECT 'ALL', 'ALL', count(unified_claim_id),
+       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE), count(DISTINCT patient_id)
+FROM m
+"""

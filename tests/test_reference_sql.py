@@ -1,0 +1,42 @@
+"""Each job agrees with its plain-SQL statement on the sample tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from claimflow.plans import jobs, reference_sql
+from tests.compare import assert_same_rows, run_duckdb
+
+CHECKED = [
+    ("bronze_ingest_all_feeds", False),
+    ("bronze_ingest_clinic_csv", False),
+    ("bronze_ingest_clinic_parquet", False),
+    ("bronze_ingest_hospital", False),
+    ("bronze_clinic_combined", False),
+    ("harmonise_clinic", False),
+    ("harmonise_hospital", False),
+    ("harmonise_edi", False),
+    ("unified_claims_union", False),
+    ("latest_claim_per_key", False),
+    ("gold_financial_summary_daily", False),
+    ("gold_patient_summary", False),
+    ("latest_day_metrics", False),
+    ("daily_revenue_report", True),
+    ("top_patients_by_spend", True),
+    ("source_totals", True),
+    ("duplicate_claim_keys", False),
+    ("daily_active_patients", False),
+    ("monthly_revenue_by_source", False),
+]
+
+DROP_STAMPS = {"_silver_processed_at", "_gold_processed_at"}
+
+
+@pytest.mark.parametrize("name,ordered", CHECKED)
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_matches_sql(spark, request, folder, name, ordered):
+    data_dir = request.getfixturevalue(folder)
+    df = getattr(jobs, name)(spark, data_dir)
+    df = df.drop(*[c for c in df.columns if c in DROP_STAMPS])
+    expected = run_duckdb(data_dir, getattr(reference_sql, name.upper()))
+    assert_same_rows(df, expected, ordered=ordered)
