@@ -102,3 +102,18 @@ def monthly_revenue_rollup(silver: DataFrame) -> DataFrame:
         "revenue",
         "patients",
     )
+
+
+def approx_amount_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per source.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per group, so the
+    aggregate is partial on the map side; its rank error is at most
+    n / ``accuracy``.
+    """
+    known = silver.filter(F.col("total_amount").isNotNull())
+    q = known.groupBy("source_system").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy).alias("_q"),
+    )
+    return q.select("source_system", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))])

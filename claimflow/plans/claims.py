@@ -49,6 +49,19 @@ def unified_claims(replay: LoadReplay) -> DataFrame:
     return unify_claims(*parts)
 
 
+def unified_claims_with_run(replay: LoadReplay) -> DataFrame:
+    """All harmonised deliveries with the id of the run that loaded them."""
+    run = [F.col("_run_id")]
+    parts = []
+    if CLINIC_CSV in replay.feeds or CLINIC_PARQUET in replay.feeds:
+        parts.append(clinic_claims(replay, run))
+    if HOSPITAL in replay.feeds:
+        parts.append(hospital_claims(replay, run))
+    if EDI_837 in replay.feeds:
+        parts.append(edi_claims(replay, run))
+    return unify_claims(*parts)
+
+
 def latest_claims(replay: LoadReplay) -> DataFrame:
     """The kept delivery of every claim key, with its delivery count."""
     return latest_per_key(unified_claims(replay))

@@ -10,11 +10,25 @@ so each job's work grows with the landing tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-from claimflow.operators import reports, summaries
+from claimflow.functions.edi import CORRUPT, DATA_FIELDS
+from claimflow.operators import (
+    checks,
+    edi,
+    graph,
+    harmonise,
+    hospital,
+    landing_checks,
+    patients,
+    reports,
+    summaries,
+    trends,
+)
+from claimflow.operators.dedup import DELIVERY_ORDER, latest_per_key
 from claimflow.operators.harmonise import UNIFIED_COLUMNS
 from claimflow.plans import claims as claim_plans
+from claimflow.plans import history
 from claimflow.sources.landing import (
     CLINIC_CSV,
     CLINIC_PARQUET,
@@ -26,7 +40,6 @@ from claimflow.sources.landing import (
     LoadReplay,
     replay,
 )
-from claimflow.functions.edi import CORRUPT, DATA_FIELDS
 
 
 def _replay(spark: SparkSession, data_dir: str, feeds=None, max_run_id: int | None = None) -> LoadReplay:
@@ -175,3 +188,275 @@ def monthly_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.monthly_revenue_rollup(_silver(spark, data_dir))
 
 
+
+
+def approx_claim_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile claim amount per source."""
+    return summaries.approx_amount_quantiles(_silver(spark, data_dir))
+
+
+# ---------------------------------------------------------------- Bronze checks
+
+
+def clinic_format_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the combined clinic Bronze table per source format."""
+    return checks.format_counts(_replay(spark, data_dir, [CLINIC_CSV, CLINIC_PARQUET]).clinic_combined())
+
+
+def clinic_amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinic amount profile per source format."""
+    return checks.amount_profile(_replay(spark, data_dir, [CLINIC_CSV, CLINIC_PARQUET]).clinic_combined())
+
+
+def distinct_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct claim ids in the clinic and hospital Bronze tables."""
+    r = _replay(spark, data_dir, [CLINIC_CSV, CLINIC_PARQUET, HOSPITAL])
+    return checks.distinct_claim_ids(r.clinic_combined(), r.bronze(HOSPITAL))
+
+
+def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in each feed's Bronze table."""
+    return landing_checks.bronze_row_counts(spark, _replay(spark, data_dir).loaded_files())
+
+
+def bronze_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and rows each run added to each Bronze table."""
+    return landing_checks.load_history(_replay(spark, data_dir).loaded_files())
+
+
+def clinic_claim_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing of loaded clinic claims."""
+    combined = _replay(spark, data_dir, [CLINIC_CSV, CLINIC_PARQUET]).clinic_combined()
+    return combined.select("claim_id", "patient_id", "claim_amount", "diagnosis_code", "_source_format", "_ingested_at")
+
+
+def edi_claim_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EDI claim details read from the loaded JSON text, arrays kept whole."""
+    return edi.claim_details(_replay(spark, data_dir, [EDI_837]).bronze(EDI_837))
+
+
+def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files present in the landing folders after the last arrival."""
+    return landing_checks.landing_inventory(LandingLog.read(spark, data_dir).files)
+
+
+def rewritten_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths that arrived more than once."""
+    return landing_checks.rewritten_files(LandingLog.read(spark, data_dir).files)
+
+
+def _last_run_id(log: LandingLog) -> int:
+    # One scalar from the fixed-size schedule table, used as a plan parameter.
+    return int(log.runs.agg(F.max("run_id")).first()[0])
+
+
+def pending_landing_files(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Files waiting to be loaded as of run ``run_id`` (default: the last run)."""
+    log = LandingLog.read(spark, data_dir)
+    r = run_id if run_id is not None else _last_run_id(log)
+    return landing_checks.pending_files(replay(log, None, r), r)
+
+
+def feed_freshness_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours since each feed's last arrival at every run, flagging stalled feeds."""
+    log = LandingLog.read(spark, data_dir)
+    return landing_checks.feed_freshness(log.files, log.runs)
+
+
+def bronze_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which later run picked up each feed a stopped run left unfinished."""
+    return landing_checks.restart_after_stop(_replay(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def _claims_with_facts(r: LoadReplay) -> DataFrame:
+    parts = []
+    for feed in (CLINIC_CSV, CLINIC_PARQUET):
+        if feed in r.feeds:
+            parts.append(harmonise.harmonise_clinic(r.bronze(feed), checks.clinic_source_facts()))
+    if HOSPITAL in r.feeds:
+        parts.append(harmonise.harmonise_hospital(r.bronze(HOSPITAL), checks.hospital_source_facts()))
+    if EDI_837 in r.feeds:
+        parts.append(harmonise.harmonise_edi(r.bronze(EDI_837), checks.edi_source_facts()))
+    return harmonise.unify_claims(*parts)
+
+
+def _malformed_lines(r: LoadReplay) -> DataFrame:
+    return r.bronze(EDI_837).filter(F.col("_malformed")).select(F.col("_source_feed").alias("feed"), "landing_file")
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed data-quality counts of loaded rows."""
+    r = _replay(spark, data_dir)
+    return checks.data_quality(spark, _claims_with_facts(r), _malformed_lines(r))
+
+
+def claim_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded claims with faults and their reasons; clean rows are left out."""
+    r = _replay(spark, data_dir)
+    _, quarantined = checks.split_quarantine(_claims_with_facts(r), _malformed_lines(r))
+    return quarantined
+
+
+def claim_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys delivered more than once with differing values: first and final delivery."""
+    return checks.corrections_audit(claim_plans.unified_claims(_replay(spark, data_dir)), DELIVERY_ORDER)
+
+
+def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and dollars per source across Silver and both Gold tables."""
+    silver = _silver(spark, data_dir)
+    return checks.reconcile_amounts(silver, summaries.financial_summary_daily(silver))
+
+
+# ---------------------------------------------------------------- source-row analytics
+
+
+def _kept_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _replay(spark, data_dir, [HOSPITAL])
+    return latest_per_key(claim_plans.hospital_claims(r, hospital.STAY_COLUMNS))
+
+
+def _kept_clinic(spark: SparkSession, data_dir: str, carry) -> DataFrame:
+    r = _replay(spark, data_dir, [CLINIC_CSV, CLINIC_PARQUET])
+    return latest_per_key(claim_plans.clinic_claims(r, carry))
+
+
+def _kept_edi(spark: SparkSession, data_dir: str, carry) -> DataFrame:
+    r = _replay(spark, data_dir, [EDI_837])
+    return latest_per_key(claim_plans.edi_claims(r, carry))
+
+
+def hospital_length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of stay per facility and DRG from kept hospital claims."""
+    return hospital.length_of_stay(_kept_hospital(spark, data_dir))
+
+
+def hospital_readmissions_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays beginning within 30 days after the same patient's previous discharge."""
+    return hospital.readmissions(_kept_hospital(spark, data_dir))
+
+
+def facility_daily_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily admissions and charges per facility."""
+    return hospital.facility_daily(_kept_hospital(spark, data_dir))
+
+
+def doctor_claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-doctor clinic workload and revenue."""
+    return trends.doctor_summary(_kept_clinic(spark, data_dir, ["doctor_id"]))
+
+
+def clinic_visit_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mix of clinic visit types."""
+    return trends.visit_type_mix(_kept_clinic(spark, data_dir, ["visit_type"]))
+
+
+def diagnosis_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and patients per diagnosis code on kept clinic and EDI claims."""
+    r = _replay(spark, data_dir, [CLINIC_CSV, CLINIC_PARQUET, EDI_837])
+    clinic = latest_per_key(claim_plans.clinic_claims(r, ["diagnosis_code"]))
+    edi_kept = latest_per_key(claim_plans.edi_claims(r, ["claim_information"]))
+    return trends.diagnosis_frequency(clinic, edi_kept)
+
+
+def edi_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per service line of each kept EDI claim."""
+    kept = _kept_edi(spark, data_dir, [F.col("claim_information.service_lines").alias("service_lines")])
+    return edi.service_lines(kept)
+
+
+def edi_procedure_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service line volume and billed amounts per procedure code."""
+    return edi.procedure_totals(edi_service_lines(spark, data_dir))
+
+
+def provider_claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and billed charges per EDI billing provider."""
+    return edi.provider_summary(_kept_edi(spark, data_dir, ["billing_provider"]))
+
+
+def edi_charge_line_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept EDI claims whose charge differs from the sum of their line prices."""
+    kept = _kept_edi(spark, data_dir, [F.col("claim_information.service_lines").alias("service_lines")])
+    return edi.charge_line_mismatch(kept)
+
+
+def edi_place_of_service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly EDI claims and charges per place of service."""
+    return edi.place_of_service_mix(_kept_edi(spark, data_dir, ["claim_information"]))
+
+
+def late_arriving_claims(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Clinic and hospital claims whose file arrived more than ``days`` days after service."""
+    return trends.late_arrivals(claim_plans.latest_claims(_replay(spark, data_dir, [CLINIC_CSV, CLINIC_PARQUET, HOSPITAL])), days)
+
+
+# ---------------------------------------------------------------- Silver analytics
+
+
+def patients_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients seen in more than one source system."""
+    return patients.across_sources(_silver(spark, data_dir))
+
+
+def patient_first_visit_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New patients per first-visit month and how many returned later."""
+    return patients.first_visit_cohorts(_silver(spark, data_dir))
+
+
+def patient_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's claims with running visit count and spend."""
+    return patients.running_spend(_silver(spark, data_dir))
+
+
+def revenue_7day_moving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing revenue and claims per source and date."""
+    return trends.revenue_moving(_daily(spark, data_dir))
+
+
+def patient_member_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient ids grouped into components linked through shared member ids."""
+    bronze = _replay(spark, data_dir, [EDI_837]).bronze(EDI_837).filter(~F.col("_malformed"))
+    pairs = bronze.select(F.col("subscriber.patient_id").alias("patient_id"), F.col("subscriber.member_id").alias("member_id"))
+    edges = pairs.filter(F.col("patient_id").isNotNull() & F.col("member_id").isNotNull()).distinct()
+    nodes = pairs.filter(F.col("patient_id").isNotNull()).select("patient_id").distinct()
+    return graph.link_components(edges, nodes)
+
+
+# ---------------------------------------------------------------- history
+
+
+def silver_as_of_run(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Silver as it stood right after run ``run_id`` (default: the last run)."""
+    log = LandingLog.read(spark, data_dir)
+    r = run_id if run_id is not None else _last_run_id(log)
+    return claim_plans.silver_claims(replay(log, None, r))
+
+
+def _changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    r = _replay(spark, data_dir)
+    deliveries = claim_plans.unified_claims_with_run(r)
+    return history.changes_by_run(deliveries), r.log.runs
+
+
+def silver_changes_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each run inserted into or updated in Silver."""
+    changes, _ = _changes(spark, data_dir)
+    return changes.select(
+        "run_id", "change", "unified_claim_id", "source_system", "patient_id", "service_date", "total_amount"
+    )
+
+
+def silver_state_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows, keys, total amount, inserts and updates after every run."""
+    changes, runs = _changes(spark, data_dir)
+    return history.state_by_run(changes, runs)
+
+
+def digest_history_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-day digest figures as they would have been sent after every run."""
+    changes, runs = _changes(spark, data_dir)
+    return history.digest_by_run(changes, runs)
