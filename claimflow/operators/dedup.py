@@ -2,7 +2,8 @@
 
 The key is ``(unified_claim_id, source_system)``.  Deliveries of one key are
 ordered by ``_ingested_at``, ``landed_at``, ``landing_file``, then the value
-columns, all descending with NULL lowest, and the greatest wins.
+columns, all descending with NULL lowest, and the greatest wins.  Remaining
+ties are broken by the source fields in ``_tiebreak``.
 
 This is written as an aggregate rather than a window: ``max`` over a struct
 of the ordering columns picks the winner and is computed partially on the
@@ -20,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("unified_claim_id", "source_system")
-DELIVERY_ORDER = ("_ingested_at", "landed_at", "landing_file", "patient_id", "service_date", "total_amount")
+DELIVERY_ORDER = (
+    "_ingested_at",
+    "landed_at",
+    "landing_file",
+    "patient_id",
+    "service_date",
+    "total_amount",
+    "_tiebreak",
+)
 
 # Copies of a NULL-id row are expanded at most this many per generated row.
 COPY_CHUNK = 4096

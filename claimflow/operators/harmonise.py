@@ -24,6 +24,13 @@ DELIVERY_COLUMNS = ("landing_file", "landed_at", "_ingested_at")
 UNIFIED_COLUMNS = CLAIM_COLUMNS + DELIVERY_COLUMNS
 
 
+# After the delivery ordering, ties between deliveries that differ only in
+# other source fields are broken by those fields, so every job keeps the same row.
+CLINIC_TIEBREAK = ("doctor_id", "diagnosis_code", "visit_type", "encounter_date", "claim_amount")
+HOSPITAL_TIEBREAK = ("facility_id", "drg_code", "discharge_date", "admission_date", "total_facility_charges")
+EDI_TIEBREAK = ("line",)
+
+
 def _shape(
     df: DataFrame,
     claim_id: Column,
@@ -32,6 +39,7 @@ def _shape(
     amount: Column,
     source: str,
     carry: Sequence[str | Column],
+    tiebreak: Sequence[str],
 ) -> DataFrame:
     return df.select(
         claim_id.alias("unified_claim_id"),
@@ -42,6 +50,7 @@ def _shape(
         F.col("landing_file"),
         F.col("landed_at"),
         F.col("_ingested_at"),
+        F.struct(*[F.col(c) for c in tiebreak]).alias("_tiebreak"),
         *carry,
     )
 
@@ -56,6 +65,7 @@ def harmonise_clinic(bronze: DataFrame, carry: Sequence[str | Column] = ()) -> D
         plain_decimal(F.col("claim_amount")),
         CLINIC,
         carry,
+        CLINIC_TIEBREAK,
     )
 
 
@@ -69,6 +79,7 @@ def harmonise_hospital(bronze: DataFrame, carry: Sequence[str | Column] = ()) ->
         F.col("total_facility_charges"),
         HOSPITAL,
         carry,
+        HOSPITAL_TIEBREAK,
     )
 
 
@@ -90,6 +101,7 @@ def harmonise_edi(bronze: DataFrame, carry: Sequence[str | Column] = ()) -> Data
         F.col("claim_information.total_claim_charge_amount"),
         EDI,
         carry,
+        EDI_TIEBREAK,
     )
 
 

@@ -39,7 +39,10 @@ def _norm(v):
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
-        return repr([_norm(x) for x in v.tolist()])
+        plain = v.tolist()
+        if not isinstance(plain, list):
+            return _norm(plain)
+        return repr([_norm(x) for x in plain])
     if isinstance(v, (list, tuple)):
         return repr([_norm(x) for x in v])
     if isinstance(v, dict):

@@ -27,6 +27,41 @@ CHECKED = [
     ("duplicate_claim_keys", False),
     ("daily_active_patients", False),
     ("monthly_revenue_by_source", False),
+    ("clinic_format_counts", False),
+    ("clinic_amount_profile", False),
+    ("distinct_claim_ids", False),
+    ("bronze_row_counts", False),
+    ("bronze_load_history", False),
+    ("clinic_claim_details", False),
+    ("landing_file_inventory", False),
+    ("rewritten_landing_files", False),
+    ("pending_landing_files", False),
+    ("feed_freshness_by_run", False),
+    ("bronze_restart_after_stop", False),
+    ("data_quality_report", False),
+    ("claim_quarantine", False),
+    ("claim_corrections_audit", False),
+    ("amount_reconciliation", False),
+    ("hospital_length_of_stay", False),
+    ("hospital_readmissions_30d", False),
+    ("facility_daily_charges", False),
+    ("doctor_claim_summary", False),
+    ("clinic_visit_type_mix", False),
+    ("diagnosis_code_frequency", False),
+    ("edi_service_lines", False),
+    ("edi_procedure_line_totals", False),
+    ("provider_claim_summary", False),
+    ("edi_charge_line_mismatch", False),
+    ("edi_place_of_service_mix", False),
+    ("late_arriving_claims", False),
+    ("patients_across_sources", False),
+    ("patient_first_visit_cohorts", False),
+    ("patient_running_spend", False),
+    ("revenue_7day_moving", False),
+    ("silver_as_of_run", False),
+    ("silver_changes_by_run", False),
+    ("silver_state_by_run", False),
+    ("digest_history_by_run", False),
 ]
 
 DROP_STAMPS = {"_silver_processed_at", "_gold_processed_at"}
