@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,11 @@ HOSPITAL_VALUE_COLUMNS = (
 )
 AUDIT_COLUMNS = ("_source_feed", "_ingested_file_name", "_ingested_at")
 
+# The table of loaded file versions (one row per file, ~100 bytes) is
+# broadcast to the row scans only while the landing log holds at most this
+# many file versions; beyond it the planner's shuffle join takes over.
+BROADCAST_FILE_LIMIT = 500_000
+
 
 @dataclass(frozen=True)
 class LandingLog:
@@ -239,6 +245,38 @@ class LoadReplay:
         paths = first_versions(self.log.files).filter(F.col("feed").isin(list(self.feeds)))
         return assign_loads(paths, self.loads)
 
+    @cached_property
+    def file_versions(self) -> int:
+        """Number of file versions in the landing log (a count over the small file table)."""
+        return self.log.files.count()
+
+    @cached_property
+    def _loaded(self) -> DataFrame:
+        # Kept in memory once per replay so that the four feed branches share
+        # one small table instead of each re-deriving it; lost blocks are
+        # recomputed from lineage.
+        return (
+            self.path_assignment()
+            .filter(F.col("run_id").isNotNull())
+            .select(
+                "feed",
+                F.col("file_path").alias("landing_file"),
+                F.col("first_landed_at").alias("landed_at"),
+                "run_id",
+                "run_at",
+            )
+            .persist()
+        )
+
+    def loaded_versions(self) -> DataFrame:
+        """The first version of every loaded path with its run, keyed by (feed, landing_file, landed_at).
+
+        Broadcast to the row scans when the landing log is small enough
+        (checked by counting its file versions); otherwise joined by shuffle.
+        """
+        loaded = self._loaded
+        return F.broadcast(loaded) if self.file_versions <= BROADCAST_FILE_LIMIT else loaded
+
     def loaded_files(self) -> DataFrame:
         """One row per loaded path that has rows.
 
@@ -261,18 +299,6 @@ class LoadReplay:
             counts.row_count,
         )
 
-    def _loaded_versions(self, feed: str) -> DataFrame:
-        return (
-            self.path_assignment()
-            .filter((F.col("feed") == F.lit(feed)) & F.col("run_id").isNotNull())
-            .select(
-                F.col("file_path").alias("landing_file"),
-                F.col("first_landed_at").alias("landed_at"),
-                "run_id",
-                "run_at",
-            )
-        )
-
     def bronze(self, feed: str) -> DataFrame:
         """Rows of one feed's Bronze table, with audit columns and load bookkeeping.
 
@@ -282,8 +308,11 @@ class LoadReplay:
         """
         if feed not in self.feeds:
             raise ValueError(f"feed {feed!r} is not part of this replay")
-        versions = self._loaded_versions(feed)
-        rows = self.log.rows_of(feed).join(versions, ["landing_file", "landed_at"], "inner")
+        rows = (
+            self.log.rows_of(feed)
+            .withColumn("feed", F.lit(feed))
+            .join(self.loaded_versions(), ["feed", "landing_file", "landed_at"], "inner")
+        )
         audit = [
             F.lit(feed).alias("_source_feed"),
             F.col("landing_file").alias("_ingested_file_name"),
