@@ -29,11 +29,14 @@ from claimflow.operators.dedup import DELIVERY_ORDER, latest_per_key
 from claimflow.operators.harmonise import UNIFIED_COLUMNS
 from claimflow.plans import claims as claim_plans
 from claimflow.plans import history
+from claimflow.sources.tables import fresh_dir, read_table
+from claimflow.streaming import arrivals, bronze_store, silver_stream
 from claimflow.sources.landing import (
     CLINIC_CSV,
     CLINIC_PARQUET,
     CLINIC_VALUE_COLUMNS,
     EDI_837,
+    FEEDS,
     HOSPITAL,
     HOSPITAL_VALUE_COLUMNS,
     LandingLog,
@@ -460,3 +463,64 @@ def digest_history_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-day digest figures as they would have been sent after every run."""
     changes, runs = _changes(spark, data_dir)
     return history.digest_by_run(changes, runs)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _claim_streams(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int) -> DataFrame:
+    """Store the four Bronze tables under ``root`` and read their harmonised claims as one stream."""
+    bronze_store.write_bronze_by_run(_replay(spark, data_dir), f"{root}/bronze")
+    return _claim_streams_from(spark, root, max_files_per_trigger)
+
+
+def _claim_streams_from(spark: SparkSession, root: str, max_files_per_trigger: int) -> DataFrame:
+    """Harmonised claims of the Bronze tables stored under ``root``, read as one stream."""
+    streams = []
+    for feed in FEEDS:
+        path = f"{root}/bronze/{feed}"
+        bronze = bronze_store.stream_bronze(spark, path, max_files_per_trigger)
+        if feed in (CLINIC_CSV, CLINIC_PARQUET):
+            streams.append(harmonise.harmonise_clinic(bronze))
+        elif feed == HOSPITAL:
+            streams.append(harmonise.harmonise_hospital(bronze))
+        else:
+            streams.append(harmonise.harmonise_edi(bronze))
+    return harmonise.unify_claims(*streams)
+
+
+def streaming_silver_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Silver kept current by streaming the Bronze tables and upserting each micro-batch."""
+    root = fresh_dir(spark, "silver-stream")
+    stream = _claim_streams(spark, data_dir, root, max_files_per_trigger)
+    silver_stream.run_silver_stream(spark, stream, f"{root}/silver", f"{root}/checkpoint")
+    return silver_stream.public_silver(read_table(spark, f"{root}/silver"))
+
+
+def _streamed_view(spark: SparkSession, data_dir: str, view: silver_stream.View, max_files_per_trigger: int) -> DataFrame:
+    root = fresh_dir(spark, f"{view.name}-stream")
+    stream = _claim_streams(spark, data_dir, root, max_files_per_trigger)
+    views = {view.name: (view, f"{root}/{view.name}")}
+    silver_stream.run_silver_stream(spark, stream, f"{root}/silver", f"{root}/checkpoint", views)
+    return read_table(spark, f"{root}/{view.name}").drop("_gold_processed_at")
+
+
+def streaming_daily_summary(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """The daily financial summary maintained per micro-batch, corrections retracting old values."""
+    return _streamed_view(spark, data_dir, silver_stream.DAILY_VIEW, max_files_per_trigger)
+
+
+def streaming_patient_summary(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """The patient summary maintained per micro-batch, corrections replacing earlier deliveries."""
+    return _streamed_view(spark, data_dir, silver_stream.PATIENT_VIEW, max_files_per_trigger)
+
+
+def arrival_volume_hourly(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Files, empty files and rows arriving per feed per hour, from a streamed landing log."""
+    log = LandingLog.read(spark, data_dir)
+    root = fresh_dir(spark, "arrivals-stream")
+    source = arrivals.write_arrival_log(log, f"{root}/arrivals")
+    table = arrivals.run_arrival_monitor(
+        spark, log, source, f"{root}/hourly", f"{root}/checkpoint", max_files_per_trigger
+    )
+    return table.read()

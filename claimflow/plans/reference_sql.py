@@ -720,3 +720,22 @@ SELECT at_run AS run_id, source_system, service_date AS digest_date, total_claim
 FROM daily_asof d
 WHERE service_date = (SELECT max(service_date) FROM daily_asof x WHERE x.at_run = d.at_run)
 """
+
+# Streamed views must end equal to the batch Gold tables.
+STREAMING_DAILY_SUMMARY = GOLD_FINANCIAL_SUMMARY_DAILY
+STREAMING_PATIENT_SUMMARY = GOLD_PATIENT_SUMMARY
+
+ARRIVAL_VOLUME_HOURLY = """
+WITH counts AS (
+    SELECT CASE source_format WHEN 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END AS feed, landing_file, landed_at,
+           count(*) AS n FROM clinic_claim_rows GROUP BY ALL
+    UNION ALL SELECT 'hospital', landing_file, landed_at, count(*) FROM hospital_claim_rows GROUP BY ALL
+    UNION ALL SELECT 'edi_837', landing_file, landed_at, count(*) FROM edi_claim_lines GROUP BY ALL
+)
+SELECT f.feed, date_trunc('hour', f.landed_at AT TIME ZONE 'UTC') AS hour, count(*) AS files,
+       count(*) FILTER (WHERE c.n IS NULL) AS empty_files, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS rows
+FROM landing_files f LEFT JOIN counts c
+  ON c.feed = f.feed AND c.landing_file = f.file_path AND c.landed_at = f.landed_at
+WHERE f.feed IS NOT NULL
+GROUP BY f.feed, hour
+"""

@@ -15,7 +15,6 @@ so a replayed batch is recognised and skipped.  One writer per table is assumed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -61,15 +60,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The OS path behind a local ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:") :].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:") :]
-    if "://" in path:
-        return None
-    return path
-
-
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table kept as committed snapshots under ``path``."""
@@ -98,6 +88,14 @@ class SnapshotTable:
     def has_batch(self, batch: str) -> bool:
         return self.commits().filter(F.col("batch") == F.lit(batch)).limit(1).count() > 0
 
+    def snapshot_before(self, batch: str) -> str | None:
+        """The snapshot committed just before the commit tagged ``batch``, if any."""
+        tagged = self.commits().filter(F.col("batch") == F.lit(batch)).agg(F.min("version")).first()[0]
+        if tagged is None:
+            return None
+        prior = self.commits().filter(F.col("version") < F.lit(tagged)).orderBy(F.desc("version")).limit(1).collect()
+        return prior[0]["snapshot"] if prior else None
+
     def read(self) -> DataFrame:
         head = self.head()
         if head is None:
@@ -147,9 +145,3 @@ def register_tables(spark: SparkSession, tables: dict[str, str], schema: str = "
         rows.append((schema, name, location, int(head["version"])))
     listing = "schema string, table_name string, location string, version bigint"
     return spark.createDataFrame(rows, listing)
-
-
-def scratch_exists(path: str) -> bool:
-    """Whether a local folder exists (remote paths are assumed present)."""
-    lp = local_path(path)
-    return True if lp is None else os.path.exists(lp)

@@ -62,6 +62,9 @@ CHECKED = [
     ("silver_changes_by_run", False),
     ("silver_state_by_run", False),
     ("digest_history_by_run", False),
+    ("streaming_daily_summary", False),
+    ("streaming_patient_summary", False),
+    ("arrival_volume_hourly", False),
 ]
 
 DROP_STAMPS = {"_silver_processed_at", "_gold_processed_at"}
