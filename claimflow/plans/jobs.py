@@ -28,7 +28,7 @@ from claimflow.operators import (
 from claimflow.operators.dedup import DELIVERY_ORDER, latest_per_key
 from claimflow.operators.harmonise import UNIFIED_COLUMNS
 from claimflow.plans import claims as claim_plans
-from claimflow.plans import history
+from claimflow.plans import history, tables_jobs
 from claimflow.sources.tables import fresh_dir, read_table
 from claimflow.streaming import arrivals, bronze_store, silver_stream
 from claimflow.sources.landing import (
@@ -524,3 +524,34 @@ def arrival_volume_hourly(spark: SparkSession, data_dir: str, max_files_per_trig
         spark, log, source, f"{root}/hourly", f"{root}/checkpoint", max_files_per_trigger
     )
     return table.read()
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def _stored_layers(spark: SparkSession, data_dir: str, root: str):
+    r = _replay(spark, data_dir)
+    last = _last_run_id(r.log)
+    silver = tables_jobs.upsert_silver(spark, claim_plans.unified_claims(r), f"{root}/silver", f"through-run-{last}")
+    gold = tables_jobs.refresh_gold(spark, silver, f"{root}/gold")
+    return r, silver, gold
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert Silver from every loaded row, then rebuild both Gold tables; lists the new snapshots."""
+    root = fresh_dir(spark, "layers")
+    _, silver, gold = _stored_layers(spark, data_dir, root)
+    return tables_jobs.table_versions(spark, {"silver_unified_claims": silver, **gold})
+
+
+def sql_table_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Bronze, Silver and Gold, expose them to SQL under schema ``claims``, and count them through SQL."""
+    root = fresh_dir(spark, "registry")
+    r, silver, gold = _stored_layers(spark, data_dir, root)
+    bronze = tables_jobs.store_bronze(spark, r, root)
+    return tables_jobs.expose_to_sql(spark, {**bronze, "silver_unified_claims": silver, **gold})
+
+
+def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's stored-schema fields with the load run and file that first brought them."""
+    return tables_jobs.schema_evolution(_replay(spark, data_dir))
