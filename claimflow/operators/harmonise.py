@@ -25,10 +25,11 @@ UNIFIED_COLUMNS = CLAIM_COLUMNS + DELIVERY_COLUMNS
 
 
 # After the delivery ordering, ties between deliveries that differ only in
-# other source fields are broken by those fields, so every job keeps the same row.
+# other source fields are broken by those fields (EDI: the later line of the
+# file), so every job keeps the same row.
 CLINIC_TIEBREAK = ("doctor_id", "diagnosis_code", "visit_type", "encounter_date", "claim_amount")
 HOSPITAL_TIEBREAK = ("facility_id", "drg_code", "discharge_date", "admission_date", "total_facility_charges")
-EDI_TIEBREAK = ("line",)
+EDI_TIEBREAK = ("line_no",)
 
 
 def _shape(

@@ -84,7 +84,7 @@ h_edi AS (
            CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE) AS service_date,
            CASE WHEN charge_kind IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'INTEGER')
                 THEN CAST(jline ->> '$.claim_information.total_claim_charge_amount' AS DOUBLE) END AS total_amount,
-           'EDI-837' AS source_system, landing_file, landed_at, _ingested_at, jline AS line, run_id
+           'EDI-837' AS source_system, landing_file, landed_at, _ingested_at, jline AS line, run_id, line_no
     FROM edi_objects
     WHERE json_type(jline, '$.claim_information') = 'OBJECT'
 ),
@@ -272,7 +272,7 @@ KEPT_HOSPITAL = _kept(
     "facility_id DESC NULLS LAST, drg_code DESC NULLS LAST, discharge_date DESC NULLS LAST, "
     "admission_date DESC NULLS LAST, total_facility_charges DESC NULLS LAST",
 )
-KEPT_EDI = _kept("h_edi", "line DESC NULLS LAST")
+KEPT_EDI = _kept("h_edi", "line_no DESC NULLS LAST")
 
 APPROX_CLAIM_AMOUNT_QUANTILES_COUNTS = BASE_CTES + """
 SELECT source_system, count(total_amount) AS n FROM silver WHERE total_amount IS NOT NULL GROUP BY source_system

@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 
 from claimflow.functions.edi import CORRUPT, DATA_FIELDS, malformed_line, parse_edi_line
 from claimflow.functions.parsing import utc_date
+from claimflow.sources.tables import work_dir
 
 CLINIC_CSV = "clinic_csv"
 CLINIC_PARQUET = "clinic_parquet"
@@ -252,10 +253,12 @@ class LoadReplay:
 
     @cached_property
     def _loaded(self) -> DataFrame:
-        # Kept in memory once per replay so that the four feed branches share
-        # one small table instead of each re-deriving it; lost blocks are
-        # recomputed from lineage.
-        return (
+        # The loaded file versions are derived once per replay through many
+        # small schedule-side stages; a reliable checkpoint in the shared
+        # checkpoint folder materialises that small table and cuts its lineage,
+        # and plans over it still reuse exchanges between branches.
+        work_dir(self.log.files.sparkSession)
+        plan = (
             self.path_assignment()
             .filter(F.col("run_id").isNotNull())
             .select(
@@ -265,8 +268,8 @@ class LoadReplay:
                 "run_id",
                 "run_at",
             )
-            .persist()
         )
+        return plan.checkpoint(eager=True)
 
     def loaded_versions(self) -> DataFrame:
         """The first version of every loaded path with its run, keyed by (feed, landing_file, landed_at).
@@ -308,10 +311,11 @@ class LoadReplay:
         """
         if feed not in self.feeds:
             raise ValueError(f"feed {feed!r} is not part of this replay")
-        rows = (
-            self.log.rows_of(feed)
-            .withColumn("feed", F.lit(feed))
-            .join(self.loaded_versions(), ["feed", "landing_file", "landed_at"], "inner")
+        # A path belongs to one feed, so the file version alone identifies it.
+        # Joining without the feed keeps the broadcast side identical for all
+        # feeds, and Spark builds it once.
+        rows = self.log.rows_of(feed).join(
+            self.loaded_versions().drop("feed"), ["landing_file", "landed_at"], "inner"
         )
         audit = [
             F.lit(feed).alias("_source_feed"),

@@ -43,9 +43,11 @@ def work_dir(spark: SparkSession) -> str:
     a fresh temporary folder; a cluster session must name a shared folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
