@@ -37,7 +37,11 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str] = KEY) -> Dat
     id_col = key[0]
     keyed_batch = batch.filter(F.col(id_col).isNotNull())
     null_batch = batch.filter(F.col(id_col).isNull())
-    t = target.withColumn("_in_target", F.lit(True)).alias("t")
+    # NULL-id rows never match; routing them around the join keeps them from
+    # all hashing to one shuffle partition.
+    null_target = target.filter(F.col(id_col).isNull())
+    keyed_target = target.filter(F.col(id_col).isNotNull())
+    t = keyed_target.withColumn("_in_target", F.lit(True)).alias("t")
     b = keyed_batch.withColumn("_in_batch", F.lit(True)).alias("b")
     cond = [F.col(f"t.{k}") == F.col(f"b.{k}") for k in key]
     joined = t.join(b, cond, "full_outer")
@@ -47,7 +51,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str] = KEY) -> Dat
     merged = joined.select(
         *[F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in target.columns]
     )
-    return merged.unionByName(null_batch)
+    return merged.unionByName(null_target).unionByName(null_batch)
 
 
 def dedupe_batch(claims: DataFrame) -> DataFrame:

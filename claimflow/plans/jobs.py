@@ -123,9 +123,17 @@ def latest_claim_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return claim_plans.latest_claims(_replay(spark, data_dir)).select(*UNIFIED_COLUMNS, "deliveries")
 
 
-def silver_unified_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver unified claims table over every loaded row."""
-    return _silver(spark, data_dir)
+def silver_unified_claims(spark: SparkSession, data_dir: str, silver_path: str | None = None) -> DataFrame:
+    """Build the stored Silver table from every loaded row and return its committed snapshot.
+
+    The first build creates the table; building again into an existing
+    ``silver_path`` upserts, and a rerun with nothing new is skipped.
+    """
+    r = _replay(spark, data_dir)
+    path = silver_path or f"{fresh_dir(spark, 'silver')}/silver"
+    batch = f"through-run-{_last_run_id(r.log)}"
+    table = tables_jobs.upsert_silver(spark, claim_plans.unified_claims(r), path, batch)
+    return silver_stream.public_silver(table.read())
 
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,3 +153,12 @@ def test_quarantine_reasons(spark, edge_dir):
     assert reasons["CLN-3"] == ["bad_date", "bad_amount"]
     assert reasons["CLN-2"] == ["negative_amount"]
     assert reasons[None] == ["null_id"]
+
+
+def test_rebuilding_silver_in_place_changes_nothing(spark, edge_dir):
+    path = f"{tempfile.mkdtemp(prefix='edge-rerun-')}/silver"
+    first = jobs.silver_unified_claims(spark, edge_dir, path).drop("_silver_processed_at")
+    before = sorted(map(tuple, first.collect()), key=str)
+    second = jobs.silver_unified_claims(spark, edge_dir, path).drop("_silver_processed_at")
+    assert sorted(map(tuple, second.collect()), key=str) == before
+    assert SnapshotTable(spark, path).head()["version"] == 1

@@ -18,6 +18,7 @@ CHECKED = [
     ("harmonise_edi", False),
     ("unified_claims_union", False),
     ("latest_claim_per_key", False),
+    ("silver_unified_claims", False),
     ("gold_financial_summary_daily", False),
     ("gold_patient_summary", False),
     ("latest_day_metrics", False),
