@@ -74,29 +74,42 @@ def _fault_flags(claims: DataFrame) -> DataFrame:
     return claims.withColumns({"_bad_date": bad_date, "_bad_amount": bad_amount})
 
 
-def data_quality(spark: SparkSession, claims: DataFrame, malformed_lines: DataFrame) -> DataFrame:
+def data_quality(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Per feed counts of missing ids, bad dates and amounts, negatives, repeats, malformed lines.
 
-    ``claims`` are harmonised loaded rows carrying the source facts above;
-    ``malformed_lines`` are loaded EDI lines that are not JSON objects.
+    ``rows`` are harmonised loaded rows carrying the source facts above and a
+    ``_malformed`` flag (set only on EDI lines that are not JSON objects).
+    One grouping by every harmonised column and the fault flags collapses
+    copies map-side; the per-feed counts and the repeat count are both
+    rolled up from it, so the input is read once.
     """
-    flagged = _fault_flags(claims)
-    counts = flagged.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("rows"),
-        _as_count(F.col("unified_claim_id").isNull()).alias("null_id"),
-        _as_count(F.col("_bad_date")).alias("bad_date"),
-        _as_count(F.col("_bad_amount")).alias("bad_amount"),
-        _as_count(F.col("total_amount") < 0).alias("negative_amount"),
+    flagged = _fault_flags(rows)
+    grouped = flagged.groupBy("feed", *UNIFIED_COLUMNS, "_bad_date", "_bad_amount", "_malformed").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    claim = ~F.col("_malformed")
+    n = F.col("_n")
+
+    def total(flag: Column) -> Column:
+        return F.sum(F.when(flag, n).otherwise(F.lit(0))).cast("bigint")
+
+    counts = grouped.groupBy("feed").agg(
+        total(claim).alias("rows"),
+        total(claim & F.col("unified_claim_id").isNull()).alias("null_id"),
+        total(claim & F.col("_bad_date")).alias("bad_date"),
+        total(claim & F.col("_bad_amount")).alias("bad_amount"),
+        total(claim & (F.col("total_amount") < 0)).alias("negative_amount"),
+        total(F.col("_malformed")).alias("malformed"),
     )
     repeats = (
-        flagged.groupBy("feed", *UNIFIED_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        grouped.filter(claim)
+        .groupBy("feed", *UNIFIED_COLUMNS)
+        .agg(F.sum("_n").alias("_m"))
         .groupBy("feed")
-        .agg(F.sum(F.col("_n") - 1).cast("bigint").alias("repeated_rows"))
+        .agg(F.sum(F.col("_m") - 1).cast("bigint").alias("repeated_rows"))
     )
-    malformed = malformed_lines.groupBy("feed").agg(F.count(F.lit(1)).alias("malformed"))
     names = spark.createDataFrame([(f,) for f in FEEDS], "feed string")
-    joined = names.join(counts, "feed", "left").join(repeats, "feed", "left").join(malformed, "feed", "left")
+    joined = names.join(counts, "feed", "left").join(repeats, "feed", "left")
     cols = ["rows", "null_id", "bad_date", "bad_amount", "negative_amount", "repeated_rows", "malformed"]
     return joined.select("feed", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
@@ -119,25 +132,27 @@ def quarantine_reasons(claims: DataFrame) -> Column:
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
-def split_quarantine(claims: DataFrame, malformed_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split harmonised claims into clean rows and quarantined rows with reasons.
+def split_quarantine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split harmonised rows into clean claims and quarantined rows with reasons.
 
-    Returns ``(clean, quarantine)``; every input row lands in exactly one of
-    them, and malformed EDI lines are quarantined with reason 'malformed'.
+    ``rows`` carry the source facts and the ``_malformed`` flag.  Returns
+    ``(clean, quarantine)``; every input row lands in exactly one of them,
+    and a malformed EDI line is quarantined with reason 'malformed' and only
+    its file name.
     """
-    with_reasons = claims.withColumn("reasons", quarantine_reasons(claims))
+    malformed = F.col("_malformed")
+    reasons = F.when(malformed, F.array(F.lit("malformed"))).otherwise(quarantine_reasons(rows))
+    with_reasons = rows.withColumn("reasons", reasons)
     clean = with_reasons.filter(F.size("reasons") == 0).drop("reasons")
+    blank = F.lit(None).cast("string")
     faulty = with_reasons.filter(F.size("reasons") > 0).select(
-        "unified_claim_id", "source_system", "patient_id", "landing_file", "reasons"
-    )
-    broken = malformed_lines.select(
-        F.lit(None).cast("string").alias("unified_claim_id"),
-        F.lit(None).cast("string").alias("source_system"),
-        F.lit(None).cast("string").alias("patient_id"),
-        F.col("landing_file"),
-        F.array(F.lit("malformed")).alias("reasons"),
+        F.when(~malformed, F.col("unified_claim_id")).alias("unified_claim_id"),
+        F.when(~malformed, F.col("source_system")).otherwise(blank).alias("source_system"),
+        F.when(~malformed, F.col("patient_id")).alias("patient_id"),
+        "landing_file",
+        "reasons",
     )
-    return clean, faulty.unionByName(broken)
+    return clean, faulty
 
 
 def corrections_audit(claims: DataFrame, order: tuple[str, ...]) -> DataFrame:

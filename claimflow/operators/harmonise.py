@@ -106,6 +106,26 @@ def harmonise_edi(bronze: DataFrame, carry: Sequence[str | Column] = ()) -> Data
     )
 
 
+def harmonise_edi_lines(bronze: DataFrame, carry: Sequence[str | Column] = ()) -> DataFrame:
+    """EDI claims as in :func:`harmonise_edi`, plus the malformed lines, flagged ``_malformed``.
+
+    Checks that count both claims and broken lines use this to parse each
+    line once.  Claim columns of a malformed line are NULL.
+    """
+    kept = bronze.filter(F.col("_malformed") | F.col("claim_information").isNotNull())
+    shaped = _shape(
+        kept,
+        F.col("claim_information.claim_id"),
+        F.col("subscriber.patient_id"),
+        F.when(~F.col("_malformed"), utc_date(F.col("_ingested_at"))),
+        F.col("claim_information.total_claim_charge_amount"),
+        EDI,
+        [*carry, F.col("_malformed")],
+        EDI_TIEBREAK,
+    )
+    return shaped
+
+
 def unify_claims(*frames: DataFrame) -> DataFrame:
     """Stack harmonised sources by column name; nothing is removed."""
     out = frames[0]

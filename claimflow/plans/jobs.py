@@ -282,32 +282,29 @@ def bronze_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 
-def _claims_with_facts(r: LoadReplay) -> DataFrame:
+def _rows_with_facts(r: LoadReplay) -> DataFrame:
+    """Harmonised loaded rows with source facts; malformed EDI lines flagged, each line parsed once."""
     parts = []
     for feed in (CLINIC_CSV, CLINIC_PARQUET):
         if feed in r.feeds:
-            parts.append(harmonise.harmonise_clinic(r.bronze(feed), checks.clinic_source_facts()))
+            clinic = harmonise.harmonise_clinic(r.bronze(feed), checks.clinic_source_facts())
+            parts.append(clinic.withColumn("_malformed", F.lit(False)))
     if HOSPITAL in r.feeds:
-        parts.append(harmonise.harmonise_hospital(r.bronze(HOSPITAL), checks.hospital_source_facts()))
+        hosp = harmonise.harmonise_hospital(r.bronze(HOSPITAL), checks.hospital_source_facts())
+        parts.append(hosp.withColumn("_malformed", F.lit(False)))
     if EDI_837 in r.feeds:
-        parts.append(harmonise.harmonise_edi(r.bronze(EDI_837), checks.edi_source_facts()))
+        parts.append(harmonise.harmonise_edi_lines(r.bronze(EDI_837), checks.edi_source_facts()))
     return harmonise.unify_claims(*parts)
 
 
-def _malformed_lines(r: LoadReplay) -> DataFrame:
-    return r.bronze(EDI_837).filter(F.col("_malformed")).select(F.col("_source_feed").alias("feed"), "landing_file")
-
-
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed data-quality counts of loaded rows."""
-    r = _replay(spark, data_dir)
-    return checks.data_quality(spark, _claims_with_facts(r), _malformed_lines(r))
+    return checks.data_quality(spark, _rows_with_facts(_replay(spark, data_dir)))
 
 
 def claim_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded claims with faults and their reasons; clean rows are left out."""
-    r = _replay(spark, data_dir)
-    _, quarantined = checks.split_quarantine(_claims_with_facts(r), _malformed_lines(r))
+    _, quarantined = checks.split_quarantine(_rows_with_facts(_replay(spark, data_dir)))
     return quarantined
 
 
