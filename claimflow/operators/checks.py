@@ -61,10 +61,15 @@ def hospital_source_facts() -> list[Column]:
 
 
 def edi_source_facts() -> list[Column]:
+    # A charge the parser could not read (a quoted number, say) leaves the line
+    # flagged as corrupt; only those lines are looked up again in the text.
+    parsed = F.col("claim_information.total_claim_charge_amount")
+    written = F.get_json_object(F.col("line"), "$.claim_information.total_claim_charge_amount").isNotNull()
+    present = F.when(parsed.isNotNull(), F.lit(True)).when(F.col("_corrupt_record").isNull(), F.lit(False)).otherwise(written)
     return [
         F.col("_source_feed").alias("feed"),
         F.lit(None).cast("string").alias("date_text"),
-        F.get_json_object(F.col("line"), "$.claim_information.total_claim_charge_amount").isNotNull().alias("amount_present"),
+        present.alias("amount_present"),
     ]
 
 
