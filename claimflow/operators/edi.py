@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from claimflow.functions.edi import SERVICE_LINE
 from claimflow.functions.parsing import cents, exact_sum, month_text
@@ -60,6 +61,30 @@ def provider_summary(kept: DataFrame) -> DataFrame:
     ).select("npi", F.trim(F.col("_n.name")).alias("organization_name"), "claims", "patients", "billed")
 
 
+def provider_monthly_trend(kept: DataFrame) -> DataFrame:
+    """Monthly claims and billed dollars per billing NPI, with the change from its previous month.
+
+    The window runs over the monthly table, one row per provider and month,
+    so a provider with a large share of claims still has only a row per month.
+    """
+    monthly = kept.groupBy(
+        F.col("billing_provider.npi").alias("npi"), month_text(F.col("service_date")).alias("service_month")
+    ).agg(
+        F.count("unified_claim_id").alias("claims"),
+        F.sum(cents(F.col("total_amount"))).alias("_billed"),
+    )
+    prior = Window.partitionBy("npi").orderBy("service_month")
+    previous = F.lag("_billed").over(prior)
+    return monthly.select(
+        "npi",
+        "service_month",
+        "claims",
+        F.col("_billed").cast("double").alias("billed"),
+        previous.cast("double").alias("previous_billed"),
+        (F.col("_billed") - previous).cast("double").alias("billed_change"),
+    )
+
+
 def line_total(lines: Column) -> Column:
     """Exact sum of unit prices over a claim's service lines; 0 for none."""
     zero = F.lit(0).cast("decimal(28,2)")

@@ -560,3 +560,18 @@ def sql_table_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's stored-schema fields with the load run and file that first brought them."""
     return tables_jobs.schema_evolution(_replay(spark, data_dir))
+
+
+# ---------------------------------------------------------------- further checks and trends
+
+
+def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed file version with its landed rows, whether it is listed, and whether a run loaded it."""
+    r = _replay(spark, data_dir)
+    counts = arrivals.rows_per_file_version(r.log)
+    return landing_checks.file_reconciliation(r.log.files, counts, r.loaded_files())
+
+
+def provider_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly claims and billed dollars per EDI billing provider with month-over-month change."""
+    return edi.provider_monthly_trend(_kept_edi(spark, data_dir, ["billing_provider"]))

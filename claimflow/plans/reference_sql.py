@@ -739,3 +739,38 @@ FROM landing_files f LEFT JOIN counts c
 WHERE f.feed IS NOT NULL
 GROUP BY f.feed, hour
 """
+
+FEED_FILE_RECONCILIATION = BASE_CTES + """
+, counts AS (
+    SELECT CASE source_format WHEN 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END AS feed, landing_file, landed_at,
+           count(*) AS n FROM clinic_claim_rows GROUP BY ALL
+    UNION ALL SELECT 'hospital', landing_file, landed_at, count(*) FROM hospital_claim_rows GROUP BY ALL
+    UNION ALL SELECT 'edi_837', landing_file, landed_at, count(*) FROM edi_claim_lines GROUP BY ALL
+), listed AS (
+    SELECT feed, file_path AS landing_file, landed_at, size_bytes FROM landing_files WHERE feed IS NOT NULL
+), joined AS (
+    SELECT coalesce(l.feed, c.feed) AS feed, coalesce(l.landing_file, c.landing_file) AS landing_file,
+           coalesce(l.landed_at, c.landed_at) AS landed_at, l.size_bytes, coalesce(c.n, 0) AS rows,
+           l.landing_file IS NOT NULL AS listed
+    FROM listed l FULL OUTER JOIN counts c
+      ON l.feed = c.feed AND l.landing_file = c.landing_file AND l.landed_at = c.landed_at
+)
+SELECT j.feed, j.landing_file, j.landed_at,
+       row_number() OVER (PARTITION BY j.landing_file ORDER BY j.landed_at) AS version,
+       j.size_bytes, CAST(j.rows AS BIGINT) AS rows, j.listed,
+       EXISTS (SELECT 1 FROM loaded x WHERE x.feed = j.feed AND x.file_path = j.landing_file
+                 AND x.first_landed_at = j.landed_at AND j.rows > 0) AS loaded
+FROM joined j
+"""
+
+PROVIDER_MONTHLY_TREND = BASE_CTES + f"""
+, m AS (
+    SELECT line ->> '$.billing_provider.npi' AS npi, strftime(service_date, '%Y-%m') AS service_month,
+           count(unified_claim_id) AS claims, sum(CAST(total_amount AS DECIMAL(18,2))) AS billed
+    FROM {KEPT_EDI} GROUP BY ALL
+)
+SELECT npi, service_month, claims, CAST(billed AS DOUBLE) AS billed,
+       CAST(lag(billed) OVER w AS DOUBLE) AS previous_billed,
+       CAST(billed - lag(billed) OVER w AS DOUBLE) AS billed_change
+FROM m WINDOW w AS (PARTITION BY npi ORDER BY service_month)
+"""

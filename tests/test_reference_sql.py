@@ -66,6 +66,8 @@ CHECKED = [
     ("streaming_daily_summary", False),
     ("streaming_patient_summary", False),
     ("arrival_volume_hourly", False),
+    ("feed_file_reconciliation", False),
+    ("provider_monthly_trend", False),
 ]
 
 DROP_STAMPS = {"_silver_processed_at", "_gold_processed_at"}
