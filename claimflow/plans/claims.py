@@ -24,9 +24,8 @@ Carry = Sequence[str | Column]
 
 
 def clinic_claims(replay: LoadReplay, carry: Carry = ()) -> DataFrame:
-    """Harmonised rows of both clinic feeds."""
-    parts = [harmonise_clinic(replay.bronze(f), carry) for f in (CLINIC_CSV, CLINIC_PARQUET) if f in replay.feeds]
-    return unify_claims(*parts)
+    """Harmonised rows of the clinic feeds, from one scan of the clinic rows."""
+    return harmonise_clinic(replay.clinic_combined(), carry)
 
 
 def hospital_claims(replay: LoadReplay, carry: Carry = ()) -> DataFrame:

@@ -285,10 +285,9 @@ def bronze_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rows_with_facts(r: LoadReplay) -> DataFrame:
     """Harmonised loaded rows with source facts; malformed EDI lines flagged, each line parsed once."""
     parts = []
-    for feed in (CLINIC_CSV, CLINIC_PARQUET):
-        if feed in r.feeds:
-            clinic = harmonise.harmonise_clinic(r.bronze(feed), checks.clinic_source_facts())
-            parts.append(clinic.withColumn("_malformed", F.lit(False)))
+    if CLINIC_CSV in r.feeds or CLINIC_PARQUET in r.feeds:
+        clinic = harmonise.harmonise_clinic(r.clinic_combined(), checks.clinic_source_facts())
+        parts.append(clinic.withColumn("_malformed", F.lit(False)))
     if HOSPITAL in r.feeds:
         hosp = harmonise.harmonise_hospital(r.bronze(HOSPITAL), checks.hospital_source_facts())
         parts.append(hosp.withColumn("_malformed", F.lit(False)))

@@ -340,16 +340,28 @@ class LoadReplay:
         )
 
     def clinic_combined(self) -> DataFrame:
-        """Both clinic feeds as one table tagged with ``_source_format``."""
-        parts = [
-            self.bronze(feed).withColumn("_source_format", F.lit(fmt))
-            for feed, fmt in CLINIC_FORMAT_OF_FEED.items()
-            if feed in self.feeds
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        return out
+        """Both clinic feeds as one table, tagged with ``_source_format`` and ``_source_feed``.
+
+        The clinic rows are scanned once for both feeds: a row's format picks
+        its feed, and its file version picks the loading run.
+        """
+        formats = {f: fmt for f, fmt in CLINIC_FORMAT_OF_FEED.items() if f in self.feeds}
+        if not formats:
+            raise ValueError("no clinic feed is part of this replay")
+        rows = self.log.clinic_rows.filter(F.col("source_format").isin(list(formats.values()))).join(
+            self.loaded_versions().drop("feed"), ["landing_file", "landed_at"], "inner"
+        )
+        feed_of = F.when(F.col("source_format") == F.lit("CSV"), F.lit(CLINIC_CSV)).otherwise(F.lit(CLINIC_PARQUET))
+        return rows.select(
+            *CLINIC_VALUE_COLUMNS,
+            feed_of.alias("_source_feed"),
+            F.col("landing_file").alias("_ingested_file_name"),
+            F.col("run_at").alias("_ingested_at"),
+            "landing_file",
+            "landed_at",
+            F.col("run_id").alias("_run_id"),
+            F.col("source_format").alias("_source_format"),
+        )
 
 
 def replay(log: LandingLog, feeds: Iterable[str] | None = None, max_run_id: int | None = None) -> LoadReplay:
