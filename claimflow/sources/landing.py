@@ -367,8 +367,3 @@ class LoadReplay:
 def replay(log: LandingLog, feeds: Iterable[str] | None = None, max_run_id: int | None = None) -> LoadReplay:
     """Replay the load schedule, optionally for some feeds or up to a run."""
     return LoadReplay(log, _check_feeds(feeds), max_run_id)
-
-
-def bronze_public(df: DataFrame, value_columns: Sequence[str]) -> DataFrame:
-    """A Bronze frame reduced to its stored columns: values then audit columns."""
-    return df.select(*value_columns, *AUDIT_COLUMNS)

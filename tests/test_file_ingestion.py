@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from claimflow.sources.files import default_feeds
+from claimflow.sources.files import default_feeds, landing_listing
 from claimflow.streaming.ingest import BronzeLayout, ingest_feed, ingest_feeds, read_bronze
 
 
@@ -146,3 +146,11 @@ def test_feed_without_files_is_skipped(spark, area):
     done = ingest_feeds(spark, feeds, layout)
     assert done == {"clinic_csv": False, "clinic_parquet": False, "hospital": True, "edi_837": False}
     assert read_bronze(spark, layout, "hospital").count() == 1
+
+
+def test_listing_shows_each_feed_folder_without_empty_files(spark, area):
+    clinic = os.path.join(area, "landing/clinic")
+    _csv(f"{clinic}/a.csv", HEADER, [["CLN-1", "PAT-1", "DOC-1", "2024-03-01", "I10", "1.00"]])
+    open(f"{clinic}/empty.csv", "w").close()
+    listed = {(r["feed"], os.path.basename(r["path"])) for r in landing_listing(spark, _feeds(area)).collect()}
+    assert listed == {("clinic_csv", "a.csv")}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimflow.plans import jobs
 from tests.compare import run_duckdb
-from claimflow.plans import reference_sql
+from claimflow.plans import sql_statements
 
 
 def test_approx_distinct_patients_within_tolerance(spark, odd):
@@ -37,7 +37,7 @@ def test_approx_quantiles_rank_condition(spark, odd):
 
 
 def test_member_linkage_matches_union_find(spark, sf_small):
-    lines = run_duckdb(sf_small, reference_sql.BASE_CTES + "SELECT line FROM bronze_edi WHERE is_object")["line"]
+    lines = run_duckdb(sf_small, sql_statements.BASE_CTES + "SELECT line FROM bronze_edi WHERE is_object")["line"]
     parent: dict[str, str] = {}
 
     def find(x):
@@ -85,7 +85,7 @@ def test_edi_details_read_quoted_charges(spark, odd):
     details = jobs.edi_claim_details(spark, odd)
     expected = run_duckdb(
         odd,
-        reference_sql.BASE_CTES
+        sql_statements.BASE_CTES
         + "SELECT count(*) AS n, count(TRY_CAST(line ->> '$.claim_information.total_claim_charge_amount' AS DOUBLE)) AS c "
         "FROM bronze_edi WHERE is_object",
     )
@@ -97,7 +97,7 @@ def test_edi_bronze_keeps_every_line(spark, odd):
     bronze = jobs.bronze_ingest_edi_837(spark, odd)
     counts = run_duckdb(
         odd,
-        reference_sql.BASE_CTES + "SELECT count(*) AS n, count(*) FILTER (WHERE NOT is_object) AS bad FROM bronze_edi",
+        sql_statements.BASE_CTES + "SELECT count(*) AS n, count(*) FILTER (WHERE NOT is_object) AS bad FROM bronze_edi",
     )
     assert bronze.count() == int(counts["n"][0])
     all_null = F.col("transaction_type").isNull() & F.col("claim_information").isNull() & F.col("subscriber").isNull()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from claimflow.plans import jobs, reference_sql
+from claimflow.plans import jobs, sql_statements
 from tests.compare import assert_same_rows, run_duckdb
 
 CHECKED = [
@@ -79,5 +79,5 @@ def test_matches_sql(spark, request, folder, name, ordered):
     data_dir = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, data_dir)
     df = df.drop(*[c for c in df.columns if c in DROP_STAMPS])
-    expected = run_duckdb(data_dir, getattr(reference_sql, name.upper()))
+    expected = run_duckdb(data_dir, getattr(sql_statements, name.upper()))
     assert_same_rows(df, expected, ordered=ordered)
