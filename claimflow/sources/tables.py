@@ -144,6 +144,8 @@ def register_tables(spark: SparkSession, tables: dict[str, str], schema: str = "
         location = head["snapshot"]
         spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
         spark.sql(f"CREATE TABLE {schema}.{name} USING parquet LOCATION '{location}'")
+        # A session-scoped view with the same name serves unqualified SQL too.
+        spark.read.parquet(location).createOrReplaceTempView(name)
         rows.append((schema, name, location, int(head["version"])))
     listing = "schema string, table_name string, location string, version bigint"
     return spark.createDataFrame(rows, listing)

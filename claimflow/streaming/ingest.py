@@ -198,3 +198,29 @@ def ingest_feeds(
     """Load the named feeds (all by default) in order; feeds without files are skipped."""
     chosen = names if names is not None else list(feeds)
     return {name: ingest_feed(spark, feeds[name], layout) for name in chosen}
+
+
+def read_clinic_combined(spark: SparkSession, layout: BronzeLayout) -> DataFrame:
+    """Both clinic Bronze tables as one, tagged ``_source_format`` in place of ``_source_feed``.
+
+    Value columns are read as text; columns one feed lacks (an added column
+    seen only in CSV files, say) read NULL there.
+    """
+    formats = {"clinic_csv": "CSV", "clinic_parquet": "PARQUET"}
+    parts = []
+    for feed, fmt in formats.items():
+        try:
+            part = read_bronze(spark, layout, feed)
+        except AnalysisException:
+            continue
+        # Values stay text: an ANSI union of CSV text with typed Parquet columns
+        # would cast the text and fail on bad values.
+        values = [F.col(c).cast("string").alias(c) for c in part.columns if not c.startswith("_")]
+        audit = [c for c in part.columns if c.startswith("_") and c != "_source_feed"]
+        parts.append(part.select(*values, *audit).withColumn("_source_format", F.lit(fmt)))
+    if not parts:
+        raise FileNotFoundError(f"no clinic Bronze table under {layout.root}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow.sources.files import default_feeds, landing_listing
-from claimflow.streaming.ingest import BronzeLayout, ingest_feed, ingest_feeds, read_bronze
+from claimflow.streaming.ingest import BronzeLayout, ingest_feed, ingest_feeds, read_bronze, read_clinic_combined
 
 
 @pytest.fixture()
@@ -88,6 +88,8 @@ def test_shared_folder_each_feed_reads_its_own_files(spark, area):
     ingest_feeds(spark, feeds, layout, ["clinic_csv", "clinic_parquet"])
     assert [r["claim_id"] for r in read_bronze(spark, layout, "clinic_csv").collect()] == ["CLN-1"]
     assert [r["claim_id"] for r in read_bronze(spark, layout, "clinic_parquet").collect()] == ["CLN-4"]
+    combined = {r["claim_id"]: r["_source_format"] for r in read_clinic_combined(spark, layout).collect()}
+    assert combined == {"CLN-1": "CSV", "CLN-4": "PARQUET"}
 
 
 def test_added_column_widens_and_reordered_header_binds_by_name(spark, area):
