@@ -116,8 +116,8 @@ def charge_line_mismatch(kept: DataFrame) -> DataFrame:
 
 
 def place_of_service_mix(kept: DataFrame) -> DataFrame:
-    """Monthly claims and billed charges per place of service."""
+    """Monthly claims and billed charges per place of service (kept deliveries with ``place_of_service``)."""
     return kept.groupBy(
         month_text(F.col("service_date")).alias("service_month"),
-        F.col("claim_information.place_of_service").alias("place_of_service"),
+        F.col("place_of_service"),
     ).agg(F.count(F.lit(1)).alias("claims"), exact_sum(F.col("total_amount")).alias("billed"))

@@ -365,7 +365,9 @@ def diagnosis_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims and patients per diagnosis code on kept clinic and EDI claims."""
     r = _replay(spark, data_dir, [CLINIC_CSV, CLINIC_PARQUET, EDI_837])
     clinic = latest_per_key(claim_plans.clinic_claims(r, ["diagnosis_code"]))
-    edi_kept = latest_per_key(claim_plans.edi_claims(r, ["claim_information"]))
+    edi_kept = latest_per_key(
+        claim_plans.edi_claims(r, [F.col("claim_information.diagnosis_codes").alias("diagnosis_codes")])
+    )
     return trends.diagnosis_frequency(clinic, edi_kept)
 
 
@@ -393,7 +395,8 @@ def edi_charge_line_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edi_place_of_service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly EDI claims and charges per place of service."""
-    return edi.place_of_service_mix(_kept_edi(spark, data_dir, ["claim_information"]))
+    kept = _kept_edi(spark, data_dir, [F.col("claim_information.place_of_service").alias("place_of_service")])
+    return edi.place_of_service_mix(kept)
 
 
 def late_arriving_claims(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

@@ -28,12 +28,13 @@ def upsert_silver(spark: SparkSession, claims: DataFrame, silver_path: str, batc
     files leaves every value unchanged.
     """
     table = SnapshotTable(spark, silver_path)
-    if table.has_batch(batch):
+    head = table.head()
+    if head is not None and table.has_batch(batch):
         return table
     source = dedupe_batch(claims).withColumn("_silver_processed_at", F.current_timestamp())
     source = source.select(*SILVER_STORED_COLUMNS)
-    merged = upsert(table.read(), source) if table.exists() else source
-    table.commit(merged, batch)
+    merged = upsert(spark.read.parquet(head["snapshot"]), source) if head is not None else source
+    table.commit(merged, batch, head)
     return table
 
 

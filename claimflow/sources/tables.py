@@ -104,9 +104,12 @@ class SnapshotTable:
             raise FileNotFoundError(f"table at {self.path} has no committed snapshot")
         return self.spark.read.parquet(head["snapshot"])
 
-    def commit(self, df: DataFrame, batch: str | None = None) -> str:
-        """Write ``df`` as the next snapshot and commit it; returns the snapshot path."""
-        head = self.head()
+    def commit(self, df: DataFrame, batch: str | None = None, head: T.Row | None = None) -> str:
+        """Write ``df`` as the next snapshot and commit it; returns the snapshot path.
+
+        ``head`` is the latest commit when the caller has just read it.
+        """
+        head = head if head is not None else self.head()
         version = 1 if head is None else head["version"] + 1
         snapshot = f"{self.path}/v={version:08d}"
         df.write.mode("errorifexists").parquet(snapshot)
