@@ -37,10 +37,12 @@ loaded AS (
     FROM assigned a JOIN load_runs r USING (run_id)
 ),
 bronze_clinic AS (
-    SELECT c.*, l.run_id, l.run_at AS _ingested_at, l.feed
+    SELECT c.* EXCLUDE (source_format),
+           CASE WHEN c.source_format = 'CSV' THEN 'CSV' ELSE 'PARQUET' END AS source_format,
+           l.run_id, l.run_at AS _ingested_at, l.feed
     FROM clinic_claim_rows c JOIN loaded l
       ON l.file_path = c.landing_file AND l.first_landed_at = c.landed_at
-     AND l.feed = CASE c.source_format WHEN 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END
+     AND l.feed = CASE WHEN c.source_format = 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END
 ),
 bronze_hospital AS (
     SELECT h.*, l.run_id, l.run_at AS _ingested_at
@@ -142,7 +144,7 @@ BRONZE_INGEST_ALL_FEEDS = BASE_CTES + """
 SELECT l.feed, l.file_path AS landing_file, l.first_landed_at AS landed_at, l.run_id, l.run_at,
        CAST(count(*) AS BIGINT) AS row_count
 FROM loaded l JOIN (
-    SELECT CASE source_format WHEN 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END AS feed, landing_file, landed_at
+    SELECT CASE WHEN source_format = 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END AS feed, landing_file, landed_at
     FROM clinic_claim_rows
     UNION ALL SELECT 'hospital', landing_file, landed_at FROM hospital_claim_rows
     UNION ALL SELECT 'edi_837', landing_file, landed_at FROM edi_claim_lines
@@ -727,7 +729,7 @@ STREAMING_PATIENT_SUMMARY = GOLD_PATIENT_SUMMARY
 
 ARRIVAL_VOLUME_HOURLY = """
 WITH counts AS (
-    SELECT CASE source_format WHEN 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END AS feed, landing_file, landed_at,
+    SELECT CASE WHEN source_format = 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END AS feed, landing_file, landed_at,
            count(*) AS n FROM clinic_claim_rows GROUP BY ALL
     UNION ALL SELECT 'hospital', landing_file, landed_at, count(*) FROM hospital_claim_rows GROUP BY ALL
     UNION ALL SELECT 'edi_837', landing_file, landed_at, count(*) FROM edi_claim_lines GROUP BY ALL
@@ -742,7 +744,7 @@ GROUP BY f.feed, hour
 
 FEED_FILE_RECONCILIATION = BASE_CTES + """
 , counts AS (
-    SELECT CASE source_format WHEN 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END AS feed, landing_file, landed_at,
+    SELECT CASE WHEN source_format = 'CSV' THEN 'clinic_csv' ELSE 'clinic_parquet' END AS feed, landing_file, landed_at,
            count(*) AS n FROM clinic_claim_rows GROUP BY ALL
     UNION ALL SELECT 'hospital', landing_file, landed_at, count(*) FROM hospital_claim_rows GROUP BY ALL
     UNION ALL SELECT 'edi_837', landing_file, landed_at, count(*) FROM edi_claim_lines GROUP BY ALL

@@ -94,9 +94,11 @@ class LandingLog:
 
     def rows_of(self, feed: str) -> DataFrame:
         """Landed rows of one feed, each carrying ``landing_file`` and ``landed_at``."""
-        if feed in CLINIC_FORMAT_OF_FEED:
-            fmt = CLINIC_FORMAT_OF_FEED[feed]
-            return self.clinic_rows.filter(F.col("source_format") == F.lit(fmt))
+        if feed == CLINIC_CSV:
+            return self.clinic_rows.filter(F.col("source_format") == F.lit("CSV"))
+        if feed == CLINIC_PARQUET:
+            # Every clinic row that is not from a CSV file belongs to the Parquet feed.
+            return self.clinic_rows.filter(~F.col("source_format").eqNullSafe(F.lit("CSV")))
         if feed == HOSPITAL:
             return self.hospital_rows
         if feed == EDI_837:
@@ -345,13 +347,13 @@ class LoadReplay:
         The clinic rows are scanned once for both feeds: a row's format picks
         its feed, and its file version picks the loading run.
         """
-        formats = {f: fmt for f, fmt in CLINIC_FORMAT_OF_FEED.items() if f in self.feeds}
-        if not formats:
+        chosen = [f for f in CLINIC_FORMAT_OF_FEED if f in self.feeds]
+        if not chosen:
             raise ValueError("no clinic feed is part of this replay")
-        rows = self.log.clinic_rows.filter(F.col("source_format").isin(list(formats.values()))).join(
-            self.loaded_versions().drop("feed"), ["landing_file", "landed_at"], "inner"
-        )
-        feed_of = F.when(F.col("source_format") == F.lit("CSV"), F.lit(CLINIC_CSV)).otherwise(F.lit(CLINIC_PARQUET))
+        source = self.log.clinic_rows if len(chosen) == 2 else self.log.rows_of(chosen[0])
+        rows = source.join(self.loaded_versions().drop("feed"), ["landing_file", "landed_at"], "inner")
+        is_csv = F.coalesce(F.col("source_format") == F.lit("CSV"), F.lit(False))
+        feed_of = F.when(is_csv, F.lit(CLINIC_CSV)).otherwise(F.lit(CLINIC_PARQUET))
         return rows.select(
             *CLINIC_VALUE_COLUMNS,
             feed_of.alias("_source_feed"),
@@ -360,7 +362,7 @@ class LoadReplay:
             "landing_file",
             "landed_at",
             F.col("run_id").alias("_run_id"),
-            F.col("source_format").alias("_source_format"),
+            F.when(is_csv, F.lit("CSV")).otherwise(F.lit("PARQUET")).alias("_source_format"),
         )
 
 
