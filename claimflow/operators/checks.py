@@ -168,7 +168,7 @@ def corrections_audit(claims: DataFrame, order: tuple[str, ...]) -> DataFrame:
     value struct being unequal, so the whole check is one partial aggregate.
     """
     values = F.struct("patient_id", "service_date", "total_amount")
-    ordered = F.struct(*[F.col(c) for c in order])
+    ordered = F.struct(*[F.col(c) for c in order if c in claims.columns])
     grouped = (
         claims.filter(F.col("unified_claim_id").isNotNull())
         .groupBy("unified_claim_id", "source_system")

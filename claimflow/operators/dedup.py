@@ -47,6 +47,7 @@ def latest_per_key(
     winning delivery.
     """
     id_col = key[0]
+    order = [c for c in order if c in claims.columns]
     rest = [c for c in claims.columns if c not in key and c not in order]
     payload = [*order, *rest]
     no_id = F.col(id_col).isNull()

@@ -26,12 +26,22 @@ UNIFIED_COLUMNS = CLAIM_COLUMNS + DELIVERY_COLUMNS
 
 # After the delivery ordering, ties between deliveries that differ only in
 # other source fields are broken by those fields (EDI: the later line of the
-# file), so every job keeps the same row.
+# file), so every job that carries such fields keeps the same row.
 CLINIC_TIEBREAK = ("doctor_id", "diagnosis_code", "visit_type", "encounter_date", "claim_amount")
 HOSPITAL_TIEBREAK = ("facility_id", "drg_code", "discharge_date", "admission_date", "total_facility_charges")
 EDI_TIEBREAK = ("line_no",)
 
 
+def tiebreaker(carry: Sequence[str | Column], fields: Sequence[str]) -> list[Column]:
+    """The ``_tiebreak`` column, needed only when other source fields ride along.
+
+    Deliveries tied on every ordering column are equal in all unified
+    columns, so without carried fields the winner does not matter and the
+    source columns are not read at all.
+    """
+    return [F.struct(*[F.col(c) for c in fields]).alias("_tiebreak")] if carry else []
+
+
 def _shape(
     df: DataFrame,
     claim_id: Column,
@@ -51,7 +61,7 @@ def _shape(
         F.col("landing_file"),
         F.col("landed_at"),
         F.col("_ingested_at"),
-        F.struct(*[F.col(c) for c in tiebreak]).alias("_tiebreak"),
+        *tiebreaker(carry, tiebreak),
         *carry,
     )
 

@@ -23,7 +23,7 @@ from claimflow.operators.dedup import DELIVERY_ORDER, KEY, latest_per_key
 
 def with_delivery(claims: DataFrame, order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
     """Pack the delivery ordering columns into one comparable struct ``_delivery``."""
-    return claims.withColumn("_delivery", F.struct(*[F.col(c) for c in order]))
+    return claims.withColumn("_delivery", F.struct(*[F.col(c) for c in order if c in claims.columns]))
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
