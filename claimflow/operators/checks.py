@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.parsing import cents, plain_decimal
 from claimflow.operators.harmonise import UNIFIED_COLUMNS
+from claimflow.operators.sequence import previous_row, running_totals
 from claimflow.sources.landing import FEEDS
 
 
@@ -221,3 +222,36 @@ def reconcile_amounts(silver: DataFrame, daily: DataFrame) -> DataFrame:
         F.col("_patient").cast("double").alias("patient_amount"),
         agree.alias("matches"),
     )
+
+
+def delivery_history(claims: DataFrame) -> DataFrame:
+    """Every delivery of every claim key in delivery order, with the fields that changed.
+
+    Deliveries are ordered as for keeping the latest one (load time, arrival,
+    file, then values, NULL lowest).  ``changed`` lists which of patient_id,
+    service_date and total_amount differ from the previous delivery (NULL
+    equals NULL); it is NULL for a key's first delivery.  The per-key scan is
+    split by delivering file, so a key delivered in many files spreads over
+    tasks.
+    """
+    keyed = claims.filter(F.col("unified_claim_id").isNotNull())
+    key = ["unified_claim_id", "source_system"]
+    bucket = F.struct("_ingested_at", "landed_at", "landing_file")
+    inside = [F.col("patient_id").asc_nulls_first(), F.col("service_date").asc_nulls_first(), F.col("total_amount").asc_nulls_first()]
+    numbered = running_totals(keyed, key, bucket, inside, "total_amount", count_name="delivery_number", sum_name="_sum")
+    order_key = F.struct("_ingested_at", "landed_at", "landing_file", "patient_id", "service_date", "total_amount")
+    fields = ["patient_id", "service_date", "total_amount"]
+    linked = previous_row(numbered.drop("_sum"), key, bucket, order_key, fields, prefix="_prev_")
+    changes = F.filter(
+        F.array(*[F.when(~F.col(f).eqNullSafe(F.col(f"_prev_{f}")), F.lit(f)) for f in fields]),
+        lambda x: x.isNotNull(),
+    )
+    return linked.select(
+        *key,
+        "delivery_number",
+        "_ingested_at",
+        "landed_at",
+        "landing_file",
+        *fields,
+        F.when(F.col("delivery_number") > 1, changes).alias("changed"),
+    )

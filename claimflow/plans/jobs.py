@@ -577,3 +577,8 @@ def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly claims and billed dollars per EDI billing provider with month-over-month change."""
     return edi.provider_monthly_trend(_kept_edi(spark, data_dir, ["billing_provider"]))
+
+
+def claim_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of every claim key in delivery order, with the fields each one changed."""
+    return checks.delivery_history(claim_plans.unified_claims(_replay(spark, data_dir)))

@@ -776,3 +776,22 @@ SELECT npi, service_month, claims, CAST(billed AS DOUBLE) AS billed,
        CAST(billed - lag(billed) OVER w AS DOUBLE) AS billed_change
 FROM m WINDOW w AS (PARTITION BY npi ORDER BY service_month)
 """
+
+CLAIM_DELIVERY_HISTORY = BASE_CTES + """
+, seq AS (
+    SELECT unified_claim_id, source_system, _ingested_at, landed_at, landing_file, patient_id, service_date, total_amount,
+           row_number() OVER w AS delivery_number,
+           lag(patient_id) OVER w AS p0, lag(service_date) OVER w AS d0, lag(total_amount) OVER w AS a0
+    FROM unified WHERE unified_claim_id IS NOT NULL
+    WINDOW w AS (PARTITION BY unified_claim_id, source_system
+                 ORDER BY _ingested_at NULLS FIRST, landed_at NULLS FIRST, landing_file NULLS FIRST,
+                          patient_id NULLS FIRST, service_date NULLS FIRST, total_amount NULLS FIRST)
+)
+SELECT unified_claim_id, source_system, delivery_number, _ingested_at, landed_at, landing_file,
+       patient_id, service_date, total_amount,
+       CASE WHEN delivery_number > 1 THEN list_filter([
+           CASE WHEN patient_id IS DISTINCT FROM p0 THEN 'patient_id' END,
+           CASE WHEN service_date IS DISTINCT FROM d0 THEN 'service_date' END,
+           CASE WHEN total_amount IS DISTINCT FROM a0 THEN 'total_amount' END], lambda x: x IS NOT NULL) END AS changed
+FROM seq
+"""

@@ -68,6 +68,7 @@ CHECKED = [
     ("arrival_volume_hourly", False),
     ("feed_file_reconciliation", False),
     ("provider_monthly_trend", False),
+    ("claim_delivery_history", False),
 ]
 
 DROP_STAMPS = {"_silver_processed_at", "_gold_processed_at"}
