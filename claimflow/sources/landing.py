@@ -331,7 +331,10 @@ class LoadReplay:
             return rows.select(*CLINIC_VALUE_COLUMNS, *audit)
         if feed == HOSPITAL:
             return rows.select(*HOSPITAL_VALUE_COLUMNS, *audit)
-        parsed = rows.withColumn("_j", parse_edi_line(F.col("line")))
+        # Exploding a one-element array puts a Generate between the parse and
+        # later filters; predicate pushdown would otherwise copy the JSON parse
+        # into every filter on the parsed fields and parse each line again.
+        parsed = rows.withColumn("_j", F.explode(F.array(parse_edi_line(F.col("line")))))
         return parsed.select(
             *[F.col(f"_j.{c}").alias(c) for c in DATA_FIELDS],
             F.col(f"_j.{CORRUPT}").alias(CORRUPT),
