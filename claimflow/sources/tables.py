@@ -43,17 +43,22 @@ def work_dir(spark: SparkSession) -> str:
     a fresh temporary folder; a cluster session must name a shared folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Remote (Connect) sessions have no context here; the setting must be given.
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if configured:
-        if not current:
-            spark.sparkContext.setCheckpointDir(configured)
+        if context is not None and not current:
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if context is not None and context.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="claimflow-")
-        spark.sparkContext.setCheckpointDir(folder)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        context.setCheckpointDir(folder)
+        return context.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
