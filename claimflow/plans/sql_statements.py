@@ -502,7 +502,7 @@ _STAYS = f"""
            CASE WHEN regexp_full_match(discharge_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                 THEN CAST(try_strptime(discharge_date, '%Y-%m-%d') AS DATE) END AS dis
     FROM {KEPT_HOSPITAL}
-), judged AS (
+), classified AS (
     SELECT *, coalesce(adm IS NOT NULL AND dis IS NOT NULL AND dis >= adm, false) AS valid FROM stays
 )
 """
@@ -511,14 +511,14 @@ HOSPITAL_LENGTH_OF_STAY = BASE_CTES + _STAYS + """
 SELECT facility_id, drg_code, count(CASE WHEN valid THEN 1 END) AS stays, count(CASE WHEN NOT valid THEN 1 END) AS invalid_stays,
        avg(CASE WHEN valid THEN dis - adm END) AS avg_los_days, CAST(max(CASE WHEN valid THEN dis - adm END) AS INTEGER) AS max_los_days,
        CAST(sum(CAST(total_facility_charges AS DECIMAL(18,2))) AS DOUBLE) AS total_charges
-FROM judged GROUP BY facility_id, drg_code
+FROM classified GROUP BY facility_id, drg_code
 """
 
 HOSPITAL_READMISSIONS_30D = BASE_CTES + _STAYS + """
 , seq AS (
     SELECT *, lag(unified_claim_id) OVER w AS prior_claim_id, lag(dis) OVER w AS prior_discharge,
            row_number() OVER w AS pos
-    FROM judged WHERE valid AND patient_id IS NOT NULL
+    FROM classified WHERE valid AND patient_id IS NOT NULL
     WINDOW w AS (PARTITION BY patient_id ORDER BY adm, dis, unified_claim_id NULLS LAST)
 )
 SELECT patient_id, prior_claim_id, prior_discharge, unified_claim_id AS claim_id, adm AS admission,
