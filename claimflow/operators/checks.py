@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.parsing import cents, plain_decimal
 from claimflow.operators.harmonise import UNIFIED_COLUMNS
-from claimflow.operators.sequence import previous_row, running_totals
+from claimflow.operators.sequence import previous_row
 from claimflow.sources.landing import FEEDS
 
 
@@ -237,11 +237,9 @@ def delivery_history(claims: DataFrame) -> DataFrame:
     keyed = claims.filter(F.col("unified_claim_id").isNotNull())
     key = ["unified_claim_id", "source_system"]
     bucket = F.struct("_ingested_at", "landed_at", "landing_file")
-    inside = [F.col("patient_id").asc_nulls_first(), F.col("service_date").asc_nulls_first(), F.col("total_amount").asc_nulls_first()]
-    numbered = running_totals(keyed, key, bucket, inside, "total_amount", count_name="delivery_number", sum_name="_sum")
     order_key = F.struct("_ingested_at", "landed_at", "landing_file", "patient_id", "service_date", "total_amount")
     fields = ["patient_id", "service_date", "total_amount"]
-    linked = previous_row(numbered.drop("_sum"), key, bucket, order_key, fields, prefix="_prev_")
+    linked = previous_row(keyed, key, bucket, order_key, fields, prefix="_prev_", position="delivery_number")
     changes = F.filter(
         F.array(*[F.when(~F.col(f).eqNullSafe(F.col(f"_prev_{f}")), F.lit(f)) for f in fields]),
         lambda x: x.isNotNull(),
