@@ -67,6 +67,19 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the work folder, and read back.
+
+    Later steps read the files instead of repeating the work, any executor can
+    read them again after another is lost, and Spark plans joins with their
+    real size.  The folder stays until the owner of the work folder clears it,
+    because the returned DataFrame reads it lazily.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table kept as committed snapshots under ``path``."""
