@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import mixing, near_duplicates, packing, quality_rules, secret_scan
+from claimflow.llm import (
+    byte_repeats,
+    lattice_score,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    top_inner,
+    word_repeats,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +55,28 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every string in the documents that may be a secret, with its score and verdict."""
     docs = _table(spark, data_dir, "documents")
     return secret_scan.secret_findings(docs, secret_scan.fit_forest(secret_scan.labelled_findings(docs)))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur twice."""
+    return byte_repeats.without_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word windows of earlier ones."""
+    return word_repeats.without_repeats(_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality_classifier.quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every 50th vector with all others."""
+    return top_inner.top_inner_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by word counts and by the subword lattice."""
+    return lattice_score.text_scores(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))

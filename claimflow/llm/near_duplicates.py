@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.text import as_bytes
+from claimflow.llm.text import as_bytes, bound_batches
 from claimflow.operators.components import connected_components
 from claimflow.sources.tables import stored
 
@@ -157,6 +157,7 @@ def near_duplicate_groups(
     a hash of id and text that tells documents with the same id apart.
     Repeated rows give repeated results; an empty table gives none.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), F.col(text).alias("text"))
     marked = stored(with_fingerprints(rows, "text", shingle_words).drop("text"), "fingerprints")
     points = stored(marked.groupBy("simhash").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")

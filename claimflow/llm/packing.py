@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.text import bound_batches
 from claimflow.sources.tables import stored
 
 GROUP_PIECES = 12_000
 #: Text chunks whose token ids a worker remembers: as many lately used ones, and as many before those.
-REMEMBERED_CHUNKS = 350_000
+REMEMBERED_CHUNKS = 200_000
 
 # Byte-level vocabularies never join tokens across the start of a word, so
 # texts are encoded in chunks: an optional blank and what follows up to white
@@ -89,6 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, ke
     be shorter than ``capacity``.  ``tokenizer`` is the path of a tokenizer
     file, which only the driver needs to read.
     """
+    bound_batches(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         vocabulary = file.read()
     end = np.array([end_id], "<u4").tobytes()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from claimflow.llm.text import (
     as_bytes,
     blocks,
+    bound_batches,
     byte_codes,
     covered,
     joined,
@@ -237,6 +238,7 @@ def kept_by(forest: IsolationForest | None):
 
 def counted_texts(docs: DataFrame) -> DataFrame:
     """doc_id and COUNTS of every row, stored."""
+    bound_batches(docs.sparkSession)
     counts = docs.select("doc_id", rule_counts("text").alias("_counts"))
     return stored(counts.select("doc_id", "_counts.*"), "rule-counts")
 

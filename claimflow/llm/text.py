@@ -12,9 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text handled at once; a longer text makes a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -24,6 +25,18 @@ _BYTE_CODES = np.random.default_rng(20240229).integers(0, 2**64, 256, dtype=np.u
 _powers: dict[int, np.ndarray] = {}
 
 
+#: Bytes of texts sent to a Python worker at once.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound what is sent to Python workers by bytes, for texts can be long, and not by rows alone.
+
+    Sets ``spark.sql.execution.arrow.maxBytesPerBatch`` for the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The UTF-8 bytes of a string column; NULL gives no bytes."""
     if isinstance(column, pa.ChunkedArray):
@@ -109,7 +122,8 @@ def signed(values: np.ndarray) -> pa.Array:
 
 def covered(length: int, starts: np.ndarray, width: int) -> np.ndarray:
     """Which of ``length`` places lie in a run of ``width`` places from one of ``starts``."""
+    starts = np.unique(starts)
     steps = np.zeros(length + 1, np.int64)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, np.minimum(starts + width, length), -1)
+    steps[starts] += 1
+    steps[starts[starts + width <= length] + width] -= 1
     return np.cumsum(steps[:-1]) > 0
