@@ -53,6 +53,12 @@ def _in_other_terms(name: str) -> Column:
     return F.negative(F.col(name))
 
 
+def _of_rows(batch: pa.RecordBatch, first: int, text: np.ndarray) -> list[pa.Array]:
+    """least_id, text_key and copies of the texts that stand from row ``first`` on."""
+    rows = pa.array(text + first)
+    return [batch.column(i).take(rows) for i in range(3)]
+
+
 def shared_windows(texts: DataFrame, keys_of: Keys, windows_of: Windows) -> DataFrame:
     """(window, start, least_id, text_key, copies) of every window behind a key that occurs twice."""
 
@@ -61,8 +67,8 @@ def shared_windows(texts: DataFrame, keys_of: Keys, windows_of: Windows) -> Data
             rows = as_bytes(batch.column(3))
             for a, b in blocks(rows):
                 text, key, times = keys_of(rows[a:b])
-                own = batch.slice(a, b - a).take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([signed(key), pa.array(times.astype(np.int8)), own.column(0), own.column(1)], ["key", "times", *TEXT_KEY])
+                own = _of_rows(batch, a, text)
+                yield pa.RecordBatch.from_arrays([signed(key), pa.array(times.astype(np.int8)), *own[:2]], ["key", "times", *TEXT_KEY])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,9 +79,9 @@ def shared_windows(texts: DataFrame, keys_of: Keys, windows_of: Windows) -> Data
                 owner = np.repeat(np.arange(b - a), part.value_lengths().to_numpy(zero_copy_only=False))
                 text, start, key, window = windows_of(rows[a:b])
                 shared = np.isin(mixed(key + mixed(text)), mixed(wanted + mixed(owner)))
-                own = batch.slice(a, b - a).take(pa.array(text[shared]))
+                own = _of_rows(batch, a, text[shared])
                 yield pa.RecordBatch.from_arrays(
-                    [signed(window[shared]), pa.array(start[shared].astype(np.int32)), own.column(0), own.column(1), own.column(2)],
+                    [signed(window[shared]), pa.array(start[shared].astype(np.int32)), *own],
                     ["window", "start", *TEXT_KEY, "copies"],
                 )
 

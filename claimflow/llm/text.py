@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 #: Bytes of text handled at once; a longer text makes a block of its own.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 16
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
