@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -169,40 +169,48 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def packed_pieces(
-    docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = False
-) -> DataFrame:
-    """The rows of :func:`token_pieces` with their sequence_id and offset.
-
-    Offsets leave no gaps.  Repeated rows are packed as documents of their own.
-    """
-    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, keep_ids), "token-pieces")
+def _in_groups(pieces: DataFrame, capacity: int, made: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Deal stored pieces into groups, pack each, and return what ``made`` makes of a packed group."""
     groups = max(1, round(pieces.count() / GROUP_PIECES))
 
-    def placed(group: pa.Table) -> pa.Table:
+    def packed(group: pa.Table) -> pa.Table:
         bins, offsets = pack(group["length"].to_numpy(), capacity)
         base = group["pack_group"][0].as_py() << 32
-        return group.append_column("sequence_id", pa.array(bins + base)).append_column("offset", pa.array(offsets)).drop_columns(["pack_group"])
+        group = group.drop_columns(["pack_group"])
+        return made(group.append_column("sequence_id", pa.array(bins + base)).append_column("offset", pa.array(offsets)))
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
     dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("long"))
-    return dealt.groupBy("pack_group").applyInArrow(placed, schema)
+    return dealt.groupBy("pack_group").applyInArrow(packed, schema)
+
+
+def packed_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+    """The rows of :func:`token_pieces` with their sequence_id and offset.
+
+    Offsets leave no gaps.  Repeated rows are packed as documents of their own.
+    """
+    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id), "token-pieces")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
+    return _in_groups(pieces, capacity, lambda group: group, schema)
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """One row per sequence: sequence_id, tokens, and the doc_ids in their order."""
-    pieces = packed_pieces(docs, tokenizer, capacity, end_id, keep_ids=True)
+    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, keep_ids=True), "token-pieces")
 
-    def joined(group: pa.Table) -> pa.Table:
-        group = group.sort_by("offset")
+    def sequences(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        sequence = group["sequence_id"].to_numpy()
+        first = np.flatnonzero(np.diff(sequence, prepend=-1))
         tokens = np.frombuffer(b"".join(group["ids"].to_pylist()), "<u4").astype(np.int32)
+        token_ends = np.append(np.cumsum(group["length"].to_numpy()), 0)[np.append(first, len(sequence)) - 1].astype(np.int32)
+        doc_ends = np.append(first, len(sequence)).astype(np.int32)
         return pa.table(
             {
-                "sequence_id": group["sequence_id"].slice(0, 1),
-                "tokens": pa.array([tokens], pa.list_(pa.int32())),
-                "doc_ids": pa.array([group["doc_id"].to_pylist()], pa.list_(group["doc_id"].type)),
+                "sequence_id": sequence[first],
+                "tokens": pa.ListArray.from_arrays(pa.array(token_ends), pa.array(tokens)),
+                "doc_ids": pa.ListArray.from_arrays(pa.array(doc_ends), group["doc_id"].combine_chunks()),
             }
         )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return pieces.groupBy("sequence_id").applyInArrow(joined, f"sequence_id long, tokens array<int>, doc_ids array<{id_type}>")
+    return _in_groups(pieces, capacity, sequences, f"sequence_id long, tokens array<int>, doc_ids array<{id_type}>")
