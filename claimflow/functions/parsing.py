@@ -11,13 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date is accepted only when written exactly as yyyy-MM-dd with ASCII digits.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A plain decimal number: optional minus sign, digits, optional fraction.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Money is added up exactly in cents in this type, then given back as double.
-CENTS = "decimal(18,2)"
+# An amount of 10^26 dollars or more doesn't fit; sums leave it out.
+CENTS = "decimal(28,2)"
 
 
 def strict_date(text: Column) -> Column:
@@ -34,8 +35,8 @@ def plain_decimal(text: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """An amount as an exact decimal with two places."""
-    return amount.cast(CENTS)
+    """An amount as an exact decimal with two places; NULL when it is too large for one."""
+    return amount.try_cast(CENTS)
 
 
 def exact_sum(amount: Column) -> Column:

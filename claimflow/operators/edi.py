@@ -74,7 +74,9 @@ def provider_monthly_trend(kept: DataFrame) -> DataFrame:
         F.sum(cents(F.col("total_amount"))).alias("_billed"),
     )
     prior = Window.partitionBy("npi").orderBy("service_month")
-    previous = F.lag("_billed").over(prior)
+    month_before = F.date_format(F.add_months(F.to_date(F.concat("service_month", F.lit("-01"))), -1), "yyyy-MM")
+    # The row before may be an older month when the provider billed nothing in between.
+    previous = F.when(F.lag("service_month").over(prior) == month_before, F.lag("_billed").over(prior))
     return monthly.select(
         "npi",
         "service_month",

@@ -68,31 +68,16 @@ def daily_active_patients(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_patients_daily(silver: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct patients per (service_date, source_system), exact for small groups.
-
-    A HyperLogLog++ sketch per group (mergeable, so partial on the map side)
-    gives the estimate; with ``rsd`` of 1% it stays well inside 5% for large
-    groups.  Spark's sketch is not exact for small sets, so groups estimated
-    under ``exact_below`` are counted exactly: their keys (bounded by dates x
-    sources) are broadcast to a semi-join and only their rows are counted.
+def approx_distinct_patients_daily(silver: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Estimated distinct patients per (service_date, source_system).
+
+    One theta sketch per group, merged on the map side.  It is exact up to
+    ``2 ** log2_entries`` patients and within about 1% beyond.
     """
-    keys = ["service_date", "source_system"]
-    estimated = silver.groupBy(*keys).agg(
-        F.approx_count_distinct("patient_id", rsd).alias("_estimate"),
+    return silver.groupBy("service_date", "source_system").agg(
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", log2_entries)), F.lit(0)).cast("long").alias("approx_patients"),
         F.count(F.lit(1)).alias("claims"),
     )
-    small = estimated.filter(F.col("_estimate") < exact_below).select(*keys)
-    small_rows = silver.join(
-        F.broadcast(small), [silver[k].eqNullSafe(small[k]) for k in keys], "left_semi"
-    )
-    exact = small_rows.groupBy(*keys).agg(F.count_distinct("patient_id").alias("_exact"))
-    joined = estimated.join(exact, [estimated[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[estimated[k] for k in keys],
-        F.coalesce(F.col("_exact"), F.col("_estimate")).alias("approx_patients"),
-        "claims",
-    )
 
 
 def monthly_revenue_rollup(silver: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from claimflow.operators.dedup import DELIVERY_ORDER, latest_per_key
 from claimflow.operators.harmonise import UNIFIED_COLUMNS
 from claimflow.plans import claims as claim_plans
 from claimflow.plans import history, tables_jobs
-from claimflow.sources.tables import fresh_dir, read_table
+from claimflow.sources.tables import SnapshotTable, fresh_dir, read_table
 from claimflow.streaming import arrivals, bronze_store, silver_stream
 from claimflow.sources.landing import (
     CLINIC_CSV,
@@ -123,16 +123,19 @@ def latest_claim_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return claim_plans.latest_claims(_replay(spark, data_dir)).select(*UNIFIED_COLUMNS, "deliveries")
 
 
-def silver_unified_claims(spark: SparkSession, data_dir: str, silver_path: str | None = None) -> DataFrame:
+def silver_unified_claims(
+    spark: SparkSession, data_dir: str, silver_path: str | None = None, max_run_id: int | None = None
+) -> DataFrame:
     """Build the stored Silver table from every loaded row and return its committed snapshot.
 
     The first build creates the table; building again into an existing
     ``silver_path`` upserts, and a rerun with nothing new is skipped.
     """
-    r = _replay(spark, data_dir)
+    r = _replay(spark, data_dir, max_run_id=max_run_id)
     path = silver_path or f"{fresh_dir(spark, 'silver')}/silver"
-    batch = f"through-run-{_last_run_id(r.log)}"
-    table = tables_jobs.upsert_silver(spark, claim_plans.unified_claims(r), path, batch)
+    batch = f"through-run-{_last_run_id(r.log) if max_run_id is None else max_run_id}"
+    claims = tables_jobs.not_yet_stored(claim_plans.unified_claims(r), SnapshotTable(spark, path))
+    table = tables_jobs.upsert_silver(spark, claims, path, batch)
     return silver_stream.public_silver(table.read())
 
 

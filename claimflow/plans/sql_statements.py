@@ -771,10 +771,11 @@ PROVIDER_MONTHLY_TREND = BASE_CTES + f"""
            count(unified_claim_id) AS claims, sum(CAST(total_amount AS DECIMAL(18,2))) AS billed
     FROM {KEPT_EDI} GROUP BY ALL
 )
-SELECT npi, service_month, claims, CAST(billed AS DOUBLE) AS billed,
-       CAST(lag(billed) OVER w AS DOUBLE) AS previous_billed,
-       CAST(billed - lag(billed) OVER w AS DOUBLE) AS billed_change
-FROM m WINDOW w AS (PARTITION BY npi ORDER BY service_month)
+SELECT m.npi, m.service_month, m.claims, CAST(m.billed AS DOUBLE) AS billed,
+       CAST(p.billed AS DOUBLE) AS previous_billed,
+       CAST(m.billed - p.billed AS DOUBLE) AS billed_change
+FROM m LEFT JOIN m AS p ON p.npi IS NOT DISTINCT FROM m.npi
+     AND p.service_month = strftime(CAST(m.service_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 """
 
 CLAIM_DELIVERY_HISTORY = BASE_CTES + """

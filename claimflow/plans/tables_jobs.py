@@ -38,6 +38,17 @@ def upsert_silver(spark: SparkSession, claims: DataFrame, silver_path: str, batc
     return table
 
 
+def not_yet_stored(claims: DataFrame, silver: SnapshotTable) -> DataFrame:
+    """The claims of load runs after the latest one that the stored Silver table holds.
+
+    Rows without an id match nothing, so offering stored ones again would add them again.
+    """
+    if not silver.exists():
+        return claims
+    newest = silver.read().agg(F.max("_delivery._ingested_at")).first()[0]
+    return claims if newest is None else claims.filter(F.col("_ingested_at") > F.lit(newest))
+
+
 def refresh_gold(spark: SparkSession, silver: SnapshotTable, gold_root: str) -> dict[str, SnapshotTable]:
     """Rebuild both Gold tables in full from the current Silver, with one shared stamp."""
     current = public_silver(silver.read())

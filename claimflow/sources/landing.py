@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from claimflow.functions.edi import CORRUPT, DATA_FIELDS, malformed_line, parse_edi_line
 from claimflow.functions.parsing import utc_date
-from claimflow.sources.tables import work_dir
+from claimflow.sources.tables import stored
 
 CLINIC_CSV = "clinic_csv"
 CLINIC_PARQUET = "clinic_parquet"
@@ -63,11 +63,6 @@ HOSPITAL_VALUE_COLUMNS = (
 )
 AUDIT_COLUMNS = ("_source_feed", "_ingested_file_name", "_ingested_at")
 
-# The table of loaded file versions (one row per file, ~100 bytes) is
-# broadcast to the row scans only while the landing log holds at most this
-# many file versions; beyond it the planner's shuffle join takes over.
-BROADCAST_FILE_LIMIT = 500_000
-
 
 @dataclass(frozen=True)
 class LandingLog:
@@ -248,18 +243,11 @@ class LoadReplay:
         paths = first_versions(self.log.files).filter(F.col("feed").isin(list(self.feeds)))
         return assign_loads(paths, self.loads)
 
-    @cached_property
-    def file_versions(self) -> int:
-        """Number of file versions in the landing log (a count over the small file table)."""
-        return self.log.files.count()
-
     @cached_property
     def _loaded(self) -> DataFrame:
         # The loaded file versions are derived once per replay through many
-        # small schedule-side stages; a reliable checkpoint in the shared
-        # checkpoint folder materialises that small table and cuts its lineage,
-        # and plans over it still reuse exchanges between branches.
-        work_dir(self.log.files.sparkSession)
+        # small schedule-side stages.  Stored as a table, Spark knows their real
+        # size and picks the join to the row scans by it.
         plan = (
             self.path_assignment()
             .filter(F.col("run_id").isNotNull())
@@ -271,16 +259,14 @@ class LoadReplay:
                 "run_at",
             )
         )
-        return plan.checkpoint(eager=True)
+        return stored(plan, "loaded-files")
 
     def loaded_versions(self) -> DataFrame:
         """The first version of every loaded path with its run, keyed by (feed, landing_file, landed_at).
 
-        Broadcast to the row scans when the landing log is small enough
-        (checked by counting its file versions); otherwise joined by shuffle.
+        A stored table: Spark broadcasts it or shuffles both sides by its size.
         """
-        loaded = self._loaded
-        return F.broadcast(loaded) if self.file_versions <= BROADCAST_FILE_LIMIT else loaded
+        return self._loaded
 
     def loaded_files(self) -> DataFrame:
         """One row per loaded path that has rows.
@@ -335,13 +321,15 @@ class LoadReplay:
         # later filters; predicate pushdown would otherwise copy the JSON parse
         # into every filter on the parsed fields and parse each line again.
         parsed = rows.withColumn("_j", F.explode(F.array(parse_edi_line(F.col("line")))))
+        # The parser can fill fields of a truncated line that came before the cut.
+        malformed = malformed_line(F.col(f"_j.{CORRUPT}"), F.col("line"))
         return parsed.select(
-            *[F.col(f"_j.{c}").alias(c) for c in DATA_FIELDS],
+            *[F.when(~malformed, F.col(f"_j.{c}")).alias(c) for c in DATA_FIELDS],
             F.col(f"_j.{CORRUPT}").alias(CORRUPT),
             *audit,
             "line_no",
             "line",
-            malformed_line(F.col(f"_j.{CORRUPT}"), F.col("line")).alias("_malformed"),
+            malformed.alias("_malformed"),
         )
 
     def clinic_combined(self) -> DataFrame:
