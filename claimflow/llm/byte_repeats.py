@@ -5,10 +5,10 @@ anywhere else.  Sorting all suffixes by their first ``window_bytes`` bytes
 would put such strings side by side; a radix sort does it digit by digit, and
 suffixes that are alone in their group need no further digit.
 
-The first, most significant pass takes half a window as its digit.  For it the
-suffixes of a window share one place: the half window with the least hash
-inside it, which any equal window picks too.  So a pass has a row for about a
-hundred suffixes.  The last pass orders the suffixes left by all bytes up to
+The first, most significant pass takes three quarters of a window as its digit.
+For it the suffixes of a window share one place: the digit with the least hash
+inside it, which any equal window picks too.  So the pass has a row for about
+fifty suffixes.  The last pass orders the suffixes left by all bytes up to
 the depth limit; groups of equals are exactly the repeated windows.
 """
 
@@ -39,17 +39,20 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
+def _digit_bytes(width: int) -> int:
+    return max(1, width * 3 // 4)
+
+
 def _digits(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
-    """Owner and start of every suffix with ``width`` bytes, its first digit, its bytes' codes, and all half-window hashes."""
+    """Owner and start of every suffix with ``width`` bytes, its first digit, its bytes' codes, and all digits of the texts."""
     data, begins = joined(texts)
     codes = byte_codes(data)
-    half = max(1, width // 2)
-    halves = window_hashes(codes, half)
-    least = sliding_least(halves, width - half + 1)
+    digits = window_hashes(codes, _digit_bytes(width))
+    least = sliding_least(digits, width - _digit_bytes(width) + 1)
     lengths = np.maximum(np.diff(begins) - 1 - width + 1, 0)
     owner = np.repeat(np.arange(len(texts)), lengths)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + begins[owner]
-    return owner, place - begins[owner], least[place] if len(place) else least[:0], place, codes, halves, begins
+    return owner, place - begins[owner], least[place] if len(place) else least[:0], place, codes, digits, begins
 
 
 def _suffixes(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,17 +62,17 @@ def _suffixes(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _first_digits(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's first digits, and whether the half window behind one stands there twice."""
-    owner, _, digit, _, _, halves, begins = _digits(texts, width)
+    """Each text's first digits, and whether the bytes behind one stand there twice."""
+    owner, _, digit, _, _, digits, begins = _digits(texts, width)
     if not len(owner):
         return owner, digit, owner
     new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (digit[1:] != digit[:-1])]))
     picked, first = np.unique(mixed(digit[new] + mixed(owner[new])), return_index=True)
-    # Only half windows with hashes as small as a picked one can be such.
-    small = np.flatnonzero(halves <= digit[new].max())
+    # Only bytes with hashes as small as a picked one can be such.
+    small = np.flatnonzero(digits <= digit[new].max())
     text = np.searchsorted(begins, small, "right") - 1
-    inside = small + width // 2 < begins[text + 1]
-    seen, times = np.unique(mixed(halves[small[inside]] + mixed(text[inside])), return_counts=True)
+    inside = small + _digit_bytes(width) < begins[text + 1]
+    seen, times = np.unique(mixed(digits[small[inside]] + mixed(text[inside])), return_counts=True)
     return owner[new][first], digit[new][first], np.minimum(times[np.searchsorted(seen, picked)], 2)
 
 
