@@ -12,74 +12,51 @@ work and memory of a group stay the same at every corpus size.
 
 from __future__ import annotations
 
-import os
-import re
+import json
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from claimflow.llm.text import bound_batches
 from claimflow.sources.tables import stored
 
 GROUP_PIECES = 12_000
-#: Text chunks whose token ids a worker remembers: as many lately used ones, and as many before those.
-REMEMBERED_CHUNKS = 200_000
+# How byte-level vocabularies of this family split a text before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Byte-level vocabularies never join tokens across the start of a word, so
-# texts are encoded in chunks: an optional blank and what follows up to white
-# space, or white space (Unicode's).  Common chunks are encoded once.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
+    """A fast function from texts to the ids of a byte-level tokenizer file; a worker keeps it for its next tasks.
 
-class ChunkEncoder:
-    """Token ids of texts, as bytes of little-endian 32-bit numbers."""
-
-    def __init__(self, tokenizer_json: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        # The names of special tokens are ordinary text in a document.
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        chunks = _CHUNK.findall(text)
+    The names of special tokens are ordinary text in a document.
+    """
+    # These files write a byte as the character of its code, or as one from 256 on where that isn't printable.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    content = json.loads(tokenizer_json)
+    special = {token["content"] for token in content["added_tokens"]}
+    ids = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("documents", pat_str=_SPLIT, mergeable_ranks=ids, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
         try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            self._learn(set(chunks))
-            return b"".join(map(self.known.__getitem__, chunks))
-
-    def _learn(self, wanted: set[str]) -> None:
-        """Make every wanted chunk known."""
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.known, self.older = {}, self.known
-        unseen = []
-        for chunk in wanted.difference(self.known):
-            if chunk in self.older:
-                self.known[chunk] = self.older[chunk]
-            else:
-                unseen.append(chunk)
-        for chunk, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-
-
-_encoders: dict[str, ChunkEncoder] = {}
-
+            return fast.encode_to_numpy(text)
+        except ValueError:
+            # Its pattern search gives up on a million blanks in a row; the slower library does not.
+            plain = Tokenizer.from_str(tokenizer_json)
+            plain.encode_special_tokens = True
+            return np.array(plain.encode(text, add_special_tokens=False).ids)
 
-def _encoder(tokenizer_json: str) -> ChunkEncoder:
-    """The worker's encoder, which keeps what it remembers from one task to the next."""
-    if tokenizer_json not in _encoders:
-        _encoders.clear()
-        _encoders[tokenizer_json] = ChunkEncoder(tokenizer_json)
-    return _encoders[tokenizer_json]
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids: bool = False) -> DataFrame:
@@ -96,11 +73,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, ke
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
+        encode = encoder(vocabulary)
         for batch in batches:
             rows, ids = [], []
             for at, text in enumerate(batch.column(1).to_pylist()):
-                tokens = encoder.encode(text or "") + end
+                tokens = encode(text or "").astype("<u4").tobytes() + end
                 total = len(tokens) // 4
                 first = total - (total - 1) // capacity * capacity
                 bounds = [0, *range(first, total + 1, capacity)]
