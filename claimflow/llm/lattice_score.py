@@ -4,9 +4,13 @@ A subword vocabulary gives the pieces and their order of merit.  The
 probability of a word is the sum over every segmentation of the product of its
 pieces' probabilities, which a forward pass over the word's bytes computes in
 log space.  Piece probabilities start from the vocabulary's scores and are
-then fitted to the training texts: each round spreads every word's count over
+then fitted to the training words: each round spreads every distinct word over
 its segmentations.
 
+Each word of the training texts is also a piece as a whole, as likely as it is
+frequent.  Smaller pieces together get the share of running text that new
+words make up, which the share of words seen only once estimates.
+
 Each distinct word is scored once.  Documents meet the word table by the words
 themselves; the commonest ``COMMON_WORDS`` are sent to all tasks, so a word that
 every document has is never shuffled, and all others are joined.
@@ -158,9 +162,8 @@ def word_table(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("others").alias("others"))
 
 
-def _fitted(pieces: Pieces, words: DataFrame, rounds: int) -> tuple[Pieces, float]:
-    """Pieces with probabilities fitted to the training counts, and that of a text's end."""
-    end_score = -np.log(len(pieces.pieces))
+def _fitted(pieces: Pieces, words: DataFrame, rounds: int) -> Pieces:
+    """Pieces with probabilities fitted to the distinct training words."""
     for _ in range(rounds):
         current = pieces
 
@@ -171,15 +174,13 @@ def _fitted(pieces: Pieces, words: DataFrame, rounds: int) -> tuple[Pieces, floa
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "n"])
 
-        rows = words.filter("trained > 0 AND word != ''").select("word", "trained").mapInArrow(expect, "piece long, n double")
+        rows = words.filter("trained > 0 AND word != ''").select("word", F.lit(1.0).alias("n")).mapInArrow(expect, "piece long, n double")
         # One row for each piece of the vocabulary at most.
         found = rows.groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
-        ends = words.filter("word = ''").agg(F.sum("trained")).first()[0] or 0
         expected = np.full(len(pieces.pieces), 0.1)
         expected[found["piece"].to_numpy(np.int64)] += found["n"].to_numpy(np.float64)
-        total = expected.sum() + ends + 1
-        pieces, end_score = Pieces(pieces.pieces, np.log(expected / total)), float(np.log((ends + 1) / total))
-    return pieces, end_score
+        pieces = Pieces(pieces.pieces, np.log(expected / expected.sum()))
+    return pieces
 
 
 def text_scores(docs: DataFrame, piece_model: str, rounds: int = 2) -> DataFrame:
@@ -192,20 +193,26 @@ def text_scores(docs: DataFrame, piece_model: str, rounds: int = 2) -> DataFrame
     """
     bound_batches(docs.sparkSession)
     counted = stored(word_table(docs), "word-counts")
-    sums = counted.agg(F.sum("trained"), F.sum((F.col("trained") > 0).cast("long"))).first()
-    total, distinct = (int(x or 0) for x in sums)
-    pieces, end_score = _fitted(Pieces.from_sentencepiece(piece_model), counted, rounds if total else 0)
+    sums = counted.agg(F.sum("trained"), F.count_if(F.col("trained") > 0), F.count_if(F.col("trained") == 1)).first()
+    total, distinct, once = (int(x or 0) for x in sums)
+    new_share = (once + 1) / (total + 1)
+    pieces = _fitted(Pieces.from_sentencepiece(piece_model), counted, rounds if total else 0)
 
     def score(words: pa.Array) -> pa.Array:
-        own = as_bytes(words)
-        found = pieces.log_probabilities(own)[0]
-        return pa.array(np.where([not w for w in own], end_score, found) / np.log(10))
+        return pa.array(pieces.log_probabilities(as_bytes(words))[0] / np.log(10))
 
     base = F.log10((F.col("trained") + 0.5) / (total + 0.5 * (distinct + 1)))
     words = counted.select(
-        "word", (F.col("trained") + F.col("others")).alias("n"), (F.col("trained") > 0).cast("int").alias("known"), base.alias("base")
+        "word",
+        (F.col("trained") + F.col("others")).alias("n"),
+        (F.col("trained") > 0).cast("int").alias("known"),
+        base.alias("base"),
+        # NULL for a new word.
+        F.log10(F.col("trained") * (1 - new_share) / max(total, 1)).alias("whole"),
+        (F.arrow_udf(score, "double").asNondeterministic()("word") + float(np.log10(new_share))).alias("in_pieces"),
     )
-    words = stored(words.withColumn("lattice", F.arrow_udf(score, "double").asNondeterministic()("word")), "word-scores")
+    either = F.col("whole") + F.log10(1 + F.pow(F.lit(10.0), F.col("in_pieces") - F.col("whole")))
+    words = stored(words.select("word", "n", "known", "base", F.coalesce(either, "in_pieces").alias("lattice")), "word-scores")
     common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     place = {word: i for i, word in enumerate(as_bytes(common["word"]))}
     values = np.stack([common[c].to_numpy().astype(np.float64) for c in ("known", "base", "lattice")], axis=1) if place else np.zeros((0, 3))
