@@ -1,13 +1,8 @@
-"""Connected components of the patient-member graph (households, identity clusters).
+"""Households: patients linked through shared member ids.
 
 Nodes are patient ids and member ids; an EDI line naming both adds an edge.
-Labels propagate by alternating minimums over the edges: every member takes
-the least label of its patients, every patient the least label of its
-members, until no patient label changes.  Labels only decrease, so this
-terminates; the number of rounds is bounded by the graph's diameter.  Each
-round is two grouped minimums (partial on the map side, so a member shared by
-many patients is reduced before the shuffle) and the label table is
-checkpointed to the shared checkpoint folder to keep lineage short.
+Long chains of families need few rounds, see
+:mod:`claimflow.operators.components`.
 """
 
 from __future__ import annotations
@@ -15,41 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.sources.tables import work_dir
+from claimflow.operators.components import connected_components
+
+# Put before ids to tell the kinds apart.  Patients sort first, so the least node of a component is a patient.
+PATIENT, MEMBER = "1", "2"
 
 
 def link_components(edges: DataFrame, patients: DataFrame) -> DataFrame:
     """Component of every patient: least patient id, patient and member counts.
 
-    ``edges``: distinct (patient_id, member_id) pairs, both non-NULL.
+    ``edges``: (patient_id, member_id) pairs, both non-NULL.
     ``patients``: distinct non-NULL patient ids (including ones without members).
     """
-    spark = patients.sparkSession
-    work_dir(spark)
-    edges = edges.checkpoint()
-    labels = patients.select("patient_id", F.col("patient_id").alias("label")).checkpoint()
-    while True:
-        member_labels = edges.join(labels, "patient_id").groupBy("member_id").agg(F.min("label").alias("label"))
-        offered = edges.join(member_labels, "member_id").groupBy("patient_id").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "patient_id", "left").select(
-            "patient_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
-        ).checkpoint()
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    members = edges.join(labels, "patient_id").groupBy("member_id").agg(F.min("label").alias("label"))
-    member_counts = members.groupBy("label").agg(F.count(F.lit(1)).alias("component_members"))
-    patient_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_patients"))
-    return (
-        labels.join(patient_counts, "label")
-        .join(member_counts, "label", "left")
-        .select(
-            "patient_id",
-            F.col("label").alias("component_id"),
-            "component_patients",
-            F.coalesce(F.col("component_members"), F.lit(0)).cast("bigint").alias("component_members"),
-        )
+    ends = edges.select(F.concat(F.lit(PATIENT), "patient_id").alias("src"), F.concat(F.lit(MEMBER), "member_id").alias("dst"))
+    nodes = connected_components(ends)
+    is_patient = F.col("node").startswith(PATIENT)
+    sizes = nodes.groupBy("component").agg(F.count_if(is_patient).alias("patients"), F.count_if(~is_patient).alias("members"))
+    linked = nodes.filter(is_patient).join(sizes, "component")
+    linked = linked.select(F.substring("node", 2, 2**31 - 1).alias("patient_id"), F.substring("component", 2, 2**31 - 1).alias("least"), "patients", "members")
+    return patients.join(linked, "patient_id", "left").select(
+        "patient_id",
+        F.coalesce("least", "patient_id").alias("component_id"),
+        F.coalesce("patients", F.lit(1)).cast("bigint").alias("component_patients"),
+        F.coalesce("members", F.lit(0)).cast("bigint").alias("component_members"),
     )

@@ -57,6 +57,13 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.financial_summary_daily(_silver(spark, data_dir))
 
 
+def _replaced(spark: SparkSession, rows: DataFrame, table_path: str | None, name: str) -> DataFrame:
+    """Commit ``rows`` as the next snapshot of a table (a fresh one without a path) and read it back."""
+    table = SnapshotTable(spark, table_path or fresh_dir(spark, name))
+    table.commit(rows)
+    return table.read()
+
+
 # ---------------------------------------------------------------- Bronze
 
 
@@ -157,14 +164,14 @@ def duplicate_claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- Gold
 
 
-def gold_financial_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim count, revenue and largest claim per service date and source."""
-    return _daily(spark, data_dir)
+def gold_financial_summary_daily(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Claim count, revenue and largest claim per service date and source, as a new snapshot of the Gold table."""
+    return _replaced(spark, _daily(spark, data_dir), table_path, "gold-daily")
 
 
-def gold_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime visits, spend and first/last visit per patient."""
-    return summaries.patient_summary(_silver(spark, data_dir))
+def gold_patient_summary(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Lifetime visits, spend and first/last visit per patient, as a new snapshot of the Gold table."""
+    return _replaced(spark, summaries.patient_summary(_silver(spark, data_dir)), table_path, "gold-patients")
 
 
 def latest_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,10 +311,10 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.data_quality(spark, _rows_with_facts(_replay(spark, data_dir)))
 
 
-def claim_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded claims with faults and their reasons; clean rows are left out."""
+def claim_quarantine(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Loaded claims with faults and their reasons, stored in a table of their own; clean rows are left out."""
     _, quarantined = checks.split_quarantine(_rows_with_facts(_replay(spark, data_dir)))
-    return quarantined
+    return _replaced(spark, quarantined, table_path, "quarantine")
 
 
 def claim_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:

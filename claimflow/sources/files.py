@@ -71,8 +71,8 @@ def landing_listing(spark: SparkSession, feeds: dict[str, FileFeed]) -> DataFram
     return out
 
 
-def _csv_header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.option("header", "true").csv(path).columns
+def _csv_header(spark: SparkSession, path: str, options: dict[str, str]) -> list[str]:
+    return spark.read.options(**{**options, "header": "true"}).csv(path).columns
 
 
 def merge_schemas(stored: T.StructType | None, found: T.StructType, feed: str) -> T.StructType:
@@ -97,7 +97,7 @@ def infer_schema(spark: SparkSession, feed: FileFeed, paths: list[str], stored:
     if feed.fmt == "csv":
         names: list[str] = [f.name for f in stored.fields] if stored else []
         for p in paths:
-            for c in _csv_header(spark, p):
+            for c in _csv_header(spark, p, feed.options):
                 if c not in names:
                     names.append(c)
         return T.StructType([T.StructField(n, T.StringType()) for n in names])

@@ -112,18 +112,19 @@ def _ingest_columnar(spark: SparkSession, feed: FileFeed, layout: BronzeLayout,
     _run(query)
 
 
-def _read_csv_by_header(spark: SparkSession, paths: list[str]) -> tuple[DataFrame | None, list[str]]:
+def _read_csv_by_header(spark: SparkSession, paths: list[str], options: dict[str, str]) -> tuple[DataFrame | None, list[str]]:
     """Read CSV files so that values bind to their own header names."""
+    options = {**options, "header": "true"}
     groups: dict[tuple[str, ...], list[str]] = {}
     for p in paths:
-        header = tuple(spark.read.option("header", "true").csv(p).columns)
+        header = tuple(spark.read.options(**options).csv(p).columns)
         if header:
             groups.setdefault(header, []).append(p)
     parts = []
     names: list[str] = []
     for header, group in groups.items():
         schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        part = spark.read.option("header", "true").schema(schema).csv(group)
+        part = spark.read.options(**options).schema(schema).csv(group)
         parts.append(part.withColumn("_file", F.col("_metadata.file_path")))
         names.extend(c for c in header if c not in names)
     if not parts:
@@ -147,7 +148,7 @@ def _ingest_csv(spark: SparkSession, feed: FileFeed, layout: BronzeLayout, store
     def load(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch holds at most ``max_files`` paths; only paths reach the driver.
         paths = [r["path"] for r in batch.collect()]
-        rows, names = _read_csv_by_header(spark, paths)
+        rows, names = _read_csv_by_header(spark, paths, feed.options)
         if rows is None:
             return
         stored = store.load(feed.name)
@@ -178,7 +179,7 @@ def ingest_feed(spark: SparkSession, feed: FileFeed, layout: BronzeLayout, max_f
     """
     store = SchemaStore(spark, layout.schemas())
     if feed.fmt == "csv":
-        if not new_files(spark, feed, layout) and store.load(feed.name) is None:
+        if store.load(feed.name) is None and list_files(spark, feed).limit(1).count() == 0:
             return False
         _ingest_csv(spark, feed, layout, store, max_files_per_trigger)
         return True

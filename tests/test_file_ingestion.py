@@ -9,6 +9,7 @@ import json
 import os
 import tempfile
 import time
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -156,3 +157,12 @@ def test_listing_shows_each_feed_folder_without_empty_files(spark, area):
     open(f"{clinic}/empty.csv", "w").close()
     listed = {(r["feed"], os.path.basename(r["path"])) for r in landing_listing(spark, _feeds(area)).collect()}
     assert listed == {("clinic_csv", "a.csv")}
+
+
+def test_a_feed_with_another_delimiter_loads_by_its_options(spark, area):
+    feed = replace(_feeds(area)["clinic_csv"], options={"sep": ";"})
+    with open(os.path.join(area, "landing/clinic/a.csv"), "w") as f:
+        f.write("claim_id;claim_amount\nCLN-1;100,10\n")
+    assert ingest_feed(spark, feed, _layout(area))
+    row = read_bronze(spark, _layout(area), "clinic_csv").first()
+    assert (row["claim_id"], row["claim_amount"]) == ("CLN-1", "100,10")

@@ -10,7 +10,7 @@ from claimflow.functions.edi import DATA_FIELDS
 from claimflow.functions.parsing import exact_sum, plain_decimal, strict_date
 from claimflow.plans import jobs
 from claimflow.sources.landing import EDI_837, LandingLog, replay
-from claimflow.sources.tables import fresh_dir
+from claimflow.sources.tables import SnapshotTable, fresh_dir
 
 
 def test_two_builds_equal_one(spark, sf_small):
@@ -39,3 +39,12 @@ def test_a_line_cut_anywhere_has_no_data(spark, sf_small):
     bronze = replay(dataclasses.replace(log, edi_lines=lines), [EDI_837]).bronze(EDI_837)
     assert bronze.count() == len(cut)
     assert bronze.filter(" OR ".join(f"{c} IS NOT NULL" for c in DATA_FIELDS)).count() == 0
+
+
+def test_gold_jobs_replace_their_table_by_a_new_snapshot(spark, sf_small):
+    path = fresh_dir(spark, "gold-twice")
+    first = jobs.gold_patient_summary(spark, sf_small, path).drop("_gold_processed_at")
+    second = jobs.gold_patient_summary(spark, sf_small, path).drop("_gold_processed_at")
+    assert sorted(r["version"] for r in SnapshotTable(spark, path).commits().collect()) == [1, 2]
+    # Who read the first snapshot can still do so.
+    assert first.count() == second.count() > 0 and first.exceptAll(second).count() == 0
