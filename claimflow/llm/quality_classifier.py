@@ -6,12 +6,14 @@ factorisation.  A text is the mean and the spread of its words' vectors, and a
 network of two layers turns that into a probability.  A temperature fitted on
 rows that the network hasn't seen makes the probabilities honest.
 
-Words are hashed into ``BUCKETS`` places, and vectors and network are learned
-from at most ``sample_rows`` labelled texts, so the model has a fixed size.
+Words are hashed into ``BUCKETS`` places, so the model has a fixed size.  The
+vectors come from the neighbours of all words of the corpus, the network from
+at most ``sample_rows`` labelled texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -77,29 +79,62 @@ class QualityModel:
         return 1 / (1 + np.exp(-logits))
 
 
-def word_vectors(texts: list[bytes], seed: int = 3) -> np.ndarray:
-    """For each bucket the sum of its neighbours' random vectors and its own, at length 1."""
+def _random_vectors(seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Places and signs of each bucket's non-zero components; those at one place add up."""
     rng = np.random.default_rng(seed)
-    index = np.zeros((BUCKETS, DIMS), np.float32)
-    for _ in range(SPARSE):
-        index[np.arange(BUCKETS), rng.integers(0, DIMS, BUCKETS)] += rng.choice([-1, 1], BUCKETS)
-    total = np.zeros((BUCKETS, DIMS))
-    used = np.zeros(BUCKETS)
-    for a, b in blocks(texts):
-        text, place = _word_places(texts[a:b])
+    drawn = [(rng.integers(0, DIMS, BUCKETS), rng.choice([-1, 1], BUCKETS)) for _ in range(SPARSE)]
+    return np.array([d for d, _ in drawn]), np.array([s for _, s in drawn])
+
+
+def neighbour_sums(batches: Iterable[list[bytes]]) -> np.ndarray:
+    """For each bucket the sum of its neighbours' random vectors, and last how often it occurs."""
+    dims, signs = _random_vectors()
+    total, used = np.zeros(BUCKETS * DIMS), np.zeros(BUCKETS)
+    for texts in batches:
+        found = [(a + text, place) for a, b in blocks(texts) for text, place in [_word_places(texts[a:b])]]
+        if not found:
+            continue
+        text, place = (np.concatenate(part) for part in zip(*found))
         used += np.bincount(place, minlength=BUCKETS)
         for step in (1, 2):
             same = text[step:] == text[:-step]
             left, right = place[:-step][same], place[step:][same]
-            for d in range(DIMS):
-                total[:, d] += np.bincount(left, index[right, d], BUCKETS) + np.bincount(right, index[left, d], BUCKETS)
-    total = total / np.sqrt(np.maximum(used, 1))[:, None] + index
+            for word, near in ((left, right), (right, left)):
+                for d, sign in zip(dims, signs):
+                    total += np.bincount(word * DIMS + d[near], sign[near], BUCKETS * DIMS)
+    return np.column_stack([total.reshape(BUCKETS, DIMS), used]).astype(np.int64)
+
+
+def word_vectors(sums: np.ndarray) -> np.ndarray:
+    """For each bucket the sum of its neighbours' random vectors and its own, at length 1."""
+    total = sums[:, :DIMS] / np.sqrt(np.maximum(sums[:, DIMS:], 1))
+    for d, sign in zip(*_random_vectors()):
+        total[np.arange(BUCKETS), d] += sign
     return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def fit_model(texts: list[bytes], good: np.ndarray, steps: int = 600, seed: int = 3) -> QualityModel:
-    """Vectors from all texts, the network from four fifths of them, the temperature from the rest."""
-    start = QualityModel(word_vectors(texts), np.zeros(1), np.ones(1), ())
+def corpus_sums(docs: DataFrame) -> np.ndarray:
+    """:func:`neighbour_sums` over all documents, added up by bucket."""
+    names = [f"s{i}" for i in range(DIMS + 1)]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = neighbour_sums(as_bytes(batch.column(0)) for batch in batches)
+        used = np.flatnonzero(own[:, DIMS])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, own[used].T.copy())], ["bucket", *names])
+
+    parts = docs.select("text").mapInArrow(sums, ", ".join(f"{n} long" for n in ["bucket", *names]))
+    rows = parts.groupBy("bucket").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
+    out = np.zeros((BUCKETS, DIMS + 1), np.int64)
+    out[rows["bucket"].to_numpy()] = np.column_stack([rows[n].to_numpy() for n in names])
+    return out
+
+
+def fit_model(texts: list[bytes], good: np.ndarray, sums: np.ndarray | None = None, steps: int = 600, seed: int = 3) -> QualityModel:
+    """The network from four fifths of the texts, the temperature from the rest.
+
+    ``sums`` are the :func:`neighbour_sums` of the corpus; without them, the texts are the corpus.
+    """
+    start = QualityModel(word_vectors(neighbour_sums([texts]) if sums is None else sums), np.zeros(1), np.ones(1), ())
     x = start.pooled(texts)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
@@ -136,7 +171,7 @@ def fit_model(texts: list[bytes], good: np.ndarray, steps: int = 600, seed: int
 
 
 def is_held_out(doc_id: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
-    """Documents that no model learns from, by a checksum of the id; a missing id is not held out."""
+    """Documents whose labels no model learns from, by a checksum of the id; a missing id is not held out."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts == part, F.lit(False))
 
 
@@ -152,7 +187,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000,
     model = None
     if rows.num_rows:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        model = fit_model(as_bytes(rows["text"]), rows["quality"].to_numpy() == 1)
+        model = fit_model(as_bytes(rows["text"]), rows["quality"].to_numpy() == 1, corpus_sums(docs))
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(as_bytes(texts)) if model else np.full(len(texts), 0.5))
