@@ -147,7 +147,11 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_groups(pieces: DataFrame, capacity: int, made: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Deal stored pieces into groups, pack each, and return what ``made`` makes of a packed group."""
+    """Deal pieces into groups, pack each, and return what ``made`` makes of a packed group.
+
+    A stored row number spreads repeated rows over the groups.
+    """
+    pieces = stored(pieces.withColumn("row_number", F.monotonically_increasing_id()), "token-pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
 
     def packed(group: pa.Table) -> pa.Table:
@@ -156,8 +160,8 @@ def _in_groups(pieces: DataFrame, capacity: int, made: Callable[[pa.Table], pa.T
         group = group.drop_columns(["pack_group"])
         return made(group.append_column("sequence_id", pa.array(bins + base)).append_column("offset", pa.array(offsets)))
 
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("long"))
-    return dealt.groupBy("pack_group").applyInArrow(packed, schema)
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "row_number"), F.lit(groups)).cast("long"))
+    return dealt.drop("row_number").groupBy("pack_group").applyInArrow(packed, schema)
 
 
 def packed_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -165,14 +169,14 @@ def packed_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
 
     Offsets leave no gaps.  Repeated rows are packed as documents of their own.
     """
-    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id), "token-pieces")
+    pieces = token_pieces(docs, tokenizer, capacity, end_id)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
     return _in_groups(pieces, capacity, lambda group: group, schema)
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """One row per sequence: sequence_id, tokens, and the doc_ids in their order."""
-    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, keep_ids=True), "token-pieces")
+    pieces = token_pieces(docs, tokenizer, capacity, end_id, keep_ids=True)
 
     def sequences(group: pa.Table) -> pa.Table:
         group = group.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
