@@ -3,7 +3,7 @@
 This is the shape a streaming ingestion leaves behind (each run appends its
 files), and what the downstream streams read.  Within a feed, rows are
 clustered by load run before the write, so each run partition is written by
-one task per run rather than by every task.
+few tasks rather than by every task; a large run is split over several.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ def write_bronze_by_run(replay: LoadReplay, root: str) -> dict[str, str]:
     for feed in replay.feeds:
         path = f"{root}/{feed}"
         bronze = replay.bronze(feed).withColumn(RUN_PARTITION, F.col("_run_id"))
-        bronze.repartition(RUN_PARTITION).write.partitionBy(RUN_PARTITION).mode("errorifexists").parquet(path)
+        bronze.hint("rebalance", F.col(RUN_PARTITION)).write.partitionBy(RUN_PARTITION).mode("errorifexists").parquet(path)
         paths[feed] = path
     return paths
 
