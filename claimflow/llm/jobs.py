@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from claimflow.llm import (
     byte_repeats,
+    centroid_clusters,
     lattice_score,
     mixing,
     near_duplicates,
     packing,
+    piece_encoding,
     quality_classifier,
     quality_rules,
     secret_scan,
+    target_resampling,
     top_inner,
     word_repeats,
 )
@@ -80,3 +83,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document by word counts and by the subword lattice."""
     return lattice_score.text_scores(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text that they decode to."""
+    found = piece_encoding.encoded_texts(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and distance of every vector around eight centroids, after ten rounds."""
+    return centroid_clusters.clustered(_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts, with the weights of all."""
+    return target_resampling.resampled(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
