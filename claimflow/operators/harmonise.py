@@ -18,6 +18,7 @@ from claimflow.functions.parsing import plain_decimal, strict_date, utc_date
 CLINIC = "CLINIC"
 HOSPITAL = "HOSPITAL"
 EDI = "EDI-837"
+PARTNER = "PARTNER"
 
 CLAIM_COLUMNS = ("unified_claim_id", "patient_id", "service_date", "total_amount", "source_system")
 DELIVERY_COLUMNS = ("landing_file", "landed_at", "_ingested_at")
@@ -66,7 +67,7 @@ def _shape(
     )
 
 
-def harmonise_clinic(bronze: DataFrame, carry: Sequence[str | Column] = ()) -> DataFrame:
+def harmonise_clinic(bronze: DataFrame, carry: Sequence[str | Column] = (), source: str = CLINIC) -> DataFrame:
     """Clinic rows: encounter date and text amount parsed strictly; bad text becomes NULL."""
     return _shape(
         bronze,
@@ -74,7 +75,7 @@ def harmonise_clinic(bronze: DataFrame, carry: Sequence[str | Column] = ()) -> D
         F.col("patient_id"),
         strict_date(F.col("encounter_date")),
         plain_decimal(F.col("claim_amount")),
-        CLINIC,
+        source,
         carry,
         CLINIC_TIEBREAK,
     )

@@ -29,7 +29,8 @@ from claimflow.operators.dedup import DELIVERY_ORDER, latest_per_key
 from claimflow.operators.harmonise import UNIFIED_COLUMNS
 from claimflow.plans import claims as claim_plans
 from claimflow.plans import history, tables_jobs
-from claimflow.sources.tables import SnapshotTable, fresh_dir, read_table
+from claimflow.sources.silver import add_claims, current_claims, public_silver
+from claimflow.sources.tables import SnapshotTable, fresh_dir
 from claimflow.streaming import arrivals, bronze_store, silver_stream
 from claimflow.sources.landing import (
     CLINIC_CSV,
@@ -133,17 +134,16 @@ def latest_claim_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_unified_claims(
     spark: SparkSession, data_dir: str, silver_path: str | None = None, max_run_id: int | None = None
 ) -> DataFrame:
-    """Build the stored Silver table from every loaded row and return its committed snapshot.
+    """Build the stored Silver table from every loaded row and return its claims.
 
     The first build creates the table; building again into an existing
-    ``silver_path`` upserts, and a rerun with nothing new is skipped.
+    ``silver_path`` adds what is new, and a rerun with nothing new is skipped.
     """
     r = _replay(spark, data_dir, max_run_id=max_run_id)
     path = silver_path or f"{fresh_dir(spark, 'silver')}/silver"
     batch = f"through-run-{_last_run_id(r.log) if max_run_id is None else max_run_id}"
     claims = tables_jobs.not_yet_stored(claim_plans.unified_claims(r), SnapshotTable(spark, path))
-    table = tables_jobs.upsert_silver(spark, claims, path, batch)
-    return silver_stream.public_silver(table.read())
+    return public_silver(current_claims(add_claims(spark, claims, path, batch)))
 
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,7 +511,7 @@ def streaming_silver_upsert(spark: SparkSession, data_dir: str, max_files_per_tr
     root = fresh_dir(spark, "silver-stream")
     stream = _claim_streams(spark, data_dir, root, max_files_per_trigger)
     silver_stream.run_silver_stream(spark, stream, f"{root}/silver", f"{root}/checkpoint")
-    return silver_stream.public_silver(read_table(spark, f"{root}/silver"))
+    return public_silver(current_claims(SnapshotTable(spark, f"{root}/silver")))
 
 
 def _streamed_view(spark: SparkSession, data_dir: str, view: silver_stream.View, max_files_per_trigger: int) -> DataFrame:
@@ -519,7 +519,7 @@ def _streamed_view(spark: SparkSession, data_dir: str, view: silver_stream.View,
     stream = _claim_streams(spark, data_dir, root, max_files_per_trigger)
     views = {view.name: (view, f"{root}/{view.name}")}
     silver_stream.run_silver_stream(spark, stream, f"{root}/silver", f"{root}/checkpoint", views)
-    return read_table(spark, f"{root}/{view.name}").drop("_gold_processed_at")
+    return silver_stream.read_view(SnapshotTable(spark, f"{root}/{view.name}"), view).drop("_gold_processed_at")
 
 
 def streaming_daily_summary(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
@@ -549,7 +549,7 @@ def arrival_volume_hourly(spark: SparkSession, data_dir: str, max_files_per_trig
 def _stored_layers(spark: SparkSession, data_dir: str, root: str):
     r = _replay(spark, data_dir)
     last = _last_run_id(r.log)
-    silver = tables_jobs.upsert_silver(spark, claim_plans.unified_claims(r), f"{root}/silver", f"through-run-{last}")
+    silver = add_claims(spark, claim_plans.unified_claims(r), f"{root}/silver", f"through-run-{last}")
     gold = tables_jobs.refresh_gold(spark, silver, f"{root}/gold")
     return r, silver, gold
 

@@ -1,4 +1,4 @@
-"""Jobs that store layers as tables: Silver upsert, Gold refresh, SQL registry, schema log.
+"""Jobs that store layers as tables: Gold refresh, SQL registry, schema log.
 
 Tables are committed snapshots (see :mod:`claimflow.sources.tables`), so a
 reader never sees a half-written table and a rerun with nothing new changes
@@ -13,29 +13,9 @@ from pyspark.sql import types as T
 
 from claimflow.functions.edi import EDI_RECORD
 from claimflow.operators import summaries
-from claimflow.operators.upsert import dedupe_batch, upsert
 from claimflow.sources.landing import CLINIC_VALUE_COLUMNS, EDI_837, HOSPITAL, LoadReplay
+from claimflow.sources.silver import current_claims, public_silver
 from claimflow.sources.tables import SnapshotTable, register_tables
-from claimflow.streaming.silver_stream import SILVER_STORED_COLUMNS, public_silver
-
-
-def upsert_silver(spark: SparkSession, claims: DataFrame, silver_path: str, batch: str) -> SnapshotTable:
-    """Create Silver on the first run, else upsert a batch of harmonised claims into it.
-
-    The source is deduplicated first (one winning delivery per key); a stored
-    row is replaced only by a later delivery.  ``batch`` names what was
-    loaded; applying the same batch again is skipped, so a rerun without new
-    files leaves every value unchanged.
-    """
-    table = SnapshotTable(spark, silver_path)
-    head = table.head()
-    if head is not None and table.has_batch(batch):
-        return table
-    source = dedupe_batch(claims).withColumn("_silver_processed_at", F.current_timestamp())
-    source = source.select(*SILVER_STORED_COLUMNS)
-    merged = upsert(spark.read.parquet(head["snapshot"]), source) if head is not None else source
-    table.commit(merged, batch, head)
-    return table
 
 
 def not_yet_stored(claims: DataFrame, silver: SnapshotTable) -> DataFrame:
@@ -51,7 +31,7 @@ def not_yet_stored(claims: DataFrame, silver: SnapshotTable) -> DataFrame:
 
 def refresh_gold(spark: SparkSession, silver: SnapshotTable, gold_root: str) -> dict[str, SnapshotTable]:
     """Rebuild both Gold tables in full from the current Silver, with one shared stamp."""
-    current = public_silver(silver.read())
+    current = public_silver(current_claims(silver))
     now = F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
     tables = {
         "gold_financial_summary_daily": summaries.financial_summary_daily(current, now),

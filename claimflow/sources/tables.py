@@ -1,22 +1,26 @@
 """Stored tables as committed Parquet snapshots, and SQL access to them.
 
 Overwriting a Parquet directory that the same plan reads destroys its input,
-so a table is a folder of numbered snapshots plus a small commit log::
-
-    <table>/v=00000001/part-*.parquet
-    <table>/_commits/part-*.parquet      (version, snapshot, batch, committed_at, rows)
-
-A writer first writes a new snapshot folder, then appends one commit row.
-Readers take the snapshot of the greatest committed version, so they never
-see a half-written table.  A failed write leaves an uncommitted folder that no
-reader looks at.  The log also records which input batch produced a version,
-so a replayed batch is recognised and skipped.  One writer per table is assumed.
+so a table is a set of snapshot folders plus a small commit log::
+
+    <table>/v=00000001-<unique>/part-*.parquet
+    <table>/files/v=00000001-<unique>/part-*.parquet   (paths that the version's rows came from)
+    <table>/_commits/part-*.parquet      (version, snapshot, batch, committed_at, rows, adds)
+
+A writer first writes a new snapshot folder, then appends one commit row.  A
+version either replaces the table or adds to it.  Readers take the last
+replacing version and all additions since, so they never see a half-written
+table.  A failed write leaves an uncommitted folder that no reader looks at.
+The log also records which input batch produced a version, so a replayed
+batch is recognised and skipped.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -31,6 +35,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("batch", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("adds", T.BooleanType()),
     ]
 )
 
@@ -108,32 +113,53 @@ class SnapshotTable:
     def has_batch(self, batch: str) -> bool:
         return self.commits().filter(F.col("batch") == F.lit(batch)).limit(1).count() > 0
 
-    def snapshot_before(self, batch: str) -> str | None:
-        """The snapshot committed just before the commit tagged ``batch``, if any."""
-        tagged = self.commits().filter(F.col("batch") == F.lit(batch)).agg(F.min("version")).first()[0]
-        if tagged is None:
-            return None
-        prior = self.commits().filter(F.col("version") < F.lit(tagged)).orderBy(F.desc("version")).limit(1).collect()
-        return prior[0]["snapshot"] if prior else None
+    def snapshots(self, before: str | None = None) -> list[str]:
+        """Folders that make up the table (just before the commit tagged ``before``): one for each addition since it was last replaced."""
+        log = self.commits()
+        if before is not None:
+            log = log.filter(F.col("version") < F.lit(log.filter(F.col("batch") == F.lit(before)).agg(F.min("version")).first()[0]))
+        replaced = log.filter(~F.coalesce("adds", F.lit(False))).agg(F.max("version")).first()[0]
+        return [r["snapshot"] for r in log.filter(F.col("version") >= F.lit(replaced or 0)).orderBy("version").collect()]
 
-    def read(self) -> DataFrame:
-        head = self.head()
-        if head is None:
+    def read(self, before: str | None = None, widened: bool = False) -> DataFrame:
+        """The current table, or as it was before the batch ``before``.
+
+        With ``widened``, columns that only some additions have are NULL in
+        the others; else all must have the same.
+        """
+        folders = self.snapshots(before)
+        if not folders:
             raise FileNotFoundError(f"table at {self.path} has no committed snapshot")
-        return self.spark.read.parquet(head["snapshot"])
+        return self.spark.read.option("mergeSchema", widened).parquet(*folders)
+
+    def loaded_files(self) -> DataFrame:
+        """Paths (column ``path``) that the table's additions named as their files."""
+        folders = [s.replace(f"{self.path}/v=", f"{self.path}/files/v=") for s in self.snapshots()]
+        return self.spark.read.schema("path string").parquet(*folders) if folders else self.spark.createDataFrame([], "path string")
 
     def commit(self, df: DataFrame, batch: str | None = None, head: T.Row | None = None) -> str:
-        """Write ``df`` as the next snapshot and commit it; returns the snapshot path.
+        """Replace the table by ``df``; returns the snapshot path.
 
         ``head`` is the latest commit when the caller has just read it.
         """
+        return self._write(df, batch, head, adds=False)
+
+    def append(self, df: DataFrame, batch: str | None = None, files: DataFrame | None = None) -> str:
+        """Add ``df`` to the table, and ``files`` (column ``path``) to the files it came from; returns the new folder."""
+        return self._write(df, batch, None, adds=True, files=files)
+
+    def _write(self, df: DataFrame, batch: str | None, head: T.Row | None, adds: bool, files: DataFrame | None = None) -> str:
         head = head if head is not None else self.head()
         version = 1 if head is None else head["version"] + 1
-        snapshot = f"{self.path}/v={version:08d}"
-        df.write.mode("errorifexists").parquet(snapshot)
+        # A write that failed may have left its folder behind, so each one has a name of its own.
+        folder = f"v={version:08d}-{uuid.uuid4().hex[:8]}"
+        snapshot = f"{self.path}/{folder}"
+        df.write.parquet(snapshot)
+        if files is not None:
+            files.select("path").write.parquet(f"{self.path}/files/{folder}")
         rows = self.spark.read.parquet(snapshot).count()
         entry = self.spark.createDataFrame(
-            [(version, snapshot, batch, None, rows)], COMMIT_SCHEMA
+            [(version, snapshot, batch, None, rows, adds)], COMMIT_SCHEMA
         ).withColumn("committed_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
         return snapshot
@@ -149,24 +175,49 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return SnapshotTable(spark, path).read()
 
 
+def _select(table: SnapshotTable) -> str:
+    """A statement for the rows of a table; columns that an addition lacks are NULL there."""
+    folders, fields = table.snapshots(), table.read(widened=True).schema.fields
+    parts = []
+    for folder in folders:
+        present = table.spark.read.parquet(folder).columns if len(folders) > 1 else [f.name for f in fields]
+        values = [f"`{f.name}`" if f.name in present else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields]
+        parts.append(f"SELECT {', '.join(values)} FROM parquet.`{folder}`")
+    return " UNION ALL ".join(parts)
+
+
 def register_tables(spark: SparkSession, tables: dict[str, str], schema: str = "claims") -> DataFrame:
-    """Expose stored tables to SQL under ``schema`` as external tables over their snapshots.
+    """Expose stored tables to SQL under ``schema``, each as a view of its current snapshots.
 
-    Each name maps to a table folder; the external table points at the current
-    snapshot, so this is rerun after every refresh.  Returns one row per table
-    with its location, as seen by the catalog.
+    A table that is there already is replaced in one step, so it can be read
+    at any time.  The views show the tables as they are now; register them
+    again after a refresh.  Returns one row per table with its folder and
+    version.
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     rows = []
     for name, path in tables.items():
-        head = SnapshotTable(spark, path).head()
+        table = SnapshotTable(spark, path)
+        head = table.head()
         if head is None:
             continue
-        location = head["snapshot"]
-        spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
-        spark.sql(f"CREATE TABLE {schema}.{name} USING parquet LOCATION '{location}'")
-        # A session-scoped view with the same name serves unqualified SQL too.
-        spark.read.parquet(location).createOrReplaceTempView(name)
-        rows.append((schema, name, location, int(head["version"])))
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {_select(table)}")
+        rows.append((schema, name, path, int(head["version"])))
     listing = "schema string, table_name string, location string, version bigint"
     return spark.createDataFrame(rows, listing)
+
+
+@contextmanager
+def session_schema(spark: SparkSession, schema: str) -> Iterator[str]:
+    """Make ``schema`` the session's current SQL schema (created if missing) for a while, then the one before again.
+
+    Gives the name that SQL reports.  Short table names mean the schema's
+    tables while it is selected; queries planned then keep that meaning.
+    """
+    before = spark.catalog.currentDatabase()
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    spark.sql(f"USE {schema}")
+    try:
+        yield spark.sql("SELECT current_schema()").first()[0]
+    finally:
+        spark.sql(f"USE {before}")

@@ -4,18 +4,18 @@ Bronze tables are Parquet folders that grow by one partition per load run.
 Each is read with ``readStream``; the four streams are harmonised, unioned
 and handed to ``foreachBatch``.  Every micro-batch:
 
-1. reduces the batch to one winning delivery per claim key;
-2. upserts it into the stored Silver table (a delivery replaces a stored
-   row only when it was delivered later, so batch order does not matter)
-   and commits a new snapshot tagged with the batch id;
-3. for each maintained view (daily financial summary, patient summary),
+1. adds its latest delivery per claim key to the stored Silver table;
+2. for each maintained view (daily financial summary, patient summary),
    finds the groups the batch touched - the new rows' groups and the groups
    of the rows they replaced, so corrections retract old contributions -
-   recomputes just those groups from the new Silver and commits the view.
-
-The stream checkpoint records which files each batch read; the batch tags in
-the table commit logs make a replayed batch a no-op, so a restart neither
-skips nor repeats work.
+   recomputes just those groups from Silver and adds them to the view.  A
+   group that has no claims any more is added as gone.
+
+What a batch writes grows with the batch, not with the tables.  After
+``COMPACT_AFTER`` additions a table is rewritten as one snapshot.  The stream
+checkpoint records which files each batch read; the batch tags in the tables'
+commit logs make a replayed batch a no-op, so a restart neither skips nor
+repeats work.
 """
 
 from __future__ import annotations
@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators import summaries
-from claimflow.operators.harmonise import CLAIM_COLUMNS
-from claimflow.operators.upsert import dedupe_batch, upsert
+from claimflow.sources.silver import add_claims, claims_of_groups, compact
 from claimflow.sources.tables import SnapshotTable
 
-SILVER_STORED_COLUMNS = (*CLAIM_COLUMNS, "_delivery", "_silver_processed_at")
+#: Additions to a table after which it is rewritten as one snapshot.
+COMPACT_AFTER = 50
 
 
 @dataclass(frozen=True)
@@ -55,16 +55,12 @@ PATIENT_VIEW = View(
 )
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return [left[k].eqNullSafe(right[k]) for k in keys]
-
-
-def touched_groups(prev: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Groups a batch changes: its rows' groups and those of stored rows it may replace."""
+def touched_groups(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Groups a batch changes: its rows' groups and those of stored deliveries it may replace."""
     new_groups = batch.select(*keys)
-    if prev is None:
+    if stored is None:
         return new_groups.distinct()
-    matched = prev.join(
+    matched = stored.join(
         batch.filter(F.col("unified_claim_id").isNotNull()).select("unified_claim_id", "source_system"),
         ["unified_claim_id", "source_system"],
         "left_semi",
@@ -72,16 +68,34 @@ def touched_groups(prev: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     return new_groups.unionByName(matched.select(*keys)).distinct()
 
 
-def refresh_view(view_table: SnapshotTable, view: View, silver: DataFrame, groups: DataFrame, tag: str) -> None:
-    """Replace the touched groups of a view with values recomputed from Silver."""
-    recomputed = view.build(silver.join(groups, _null_safe(silver, groups, view.keys), "left_semi"))
-    if view_table.exists():
-        current = view_table.read()
-        kept = current.join(groups, _null_safe(current, groups, view.keys), "left_anti")
-        new = kept.unionByName(recomputed)
+def _versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of each group that were added last."""
+    values = [c for c in rows.columns if c not in (*keys, "_batch")]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("_batch", F.struct(*values).alias("_values"))).alias("_newest"))
+    return newest.select(*keys, "_newest._batch", "_newest._values.*")
+
+
+def read_view(table: SnapshotTable, view: View) -> DataFrame:
+    """The current groups of a maintained view."""
+    rows = table.read()
+    current = rows if len(table.snapshots()) == 1 else _versions(rows, view.keys)
+    return current.filter(~F.col("_gone")).drop("_batch", "_gone")
+
+
+def refresh_view(table: SnapshotTable, view: View, silver: SnapshotTable, groups: DataFrame, batch_id: int) -> None:
+    """Add the touched groups of a view with values recomputed from Silver."""
+    found = view.build(claims_of_groups(silver, groups))
+    values = [c for c in found.columns if c not in view.keys]
+    same = [groups[k].eqNullSafe(found[k]) for k in view.keys]
+    rows = groups.join(found.withColumn("_found", F.lit(True)), same, "left").select(
+        *[groups[k] for k in view.keys], *values, F.col("_found").isNull().alias("_gone"), F.lit(batch_id).cast("long").alias("_batch")
+    )
+    if table.exists():
+        table.append(rows, str(batch_id))
     else:
-        new = recomputed
-    view_table.commit(new, tag)
+        table.commit(rows, str(batch_id))
+    if len(table.snapshots()) > COMPACT_AFTER:
+        table.commit(_versions(table.read(), view.keys))
 
 
 def apply_batch(
@@ -91,26 +105,17 @@ def apply_batch(
     silver_path: str,
     views: dict[str, tuple[View, str]],
 ) -> None:
-    """Upsert one micro-batch of harmonised claims into Silver and refresh the views."""
+    """Add one micro-batch of harmonised claims to Silver and refresh the views."""
     tag = str(batch_id)
-    silver_table = SnapshotTable(spark, silver_path)
-    batch = dedupe_batch(claims).withColumn("_silver_processed_at", F.current_timestamp()).select(
-        *SILVER_STORED_COLUMNS
-    )
-    if silver_table.has_batch(tag):
-        # A replay of a batch already applied to Silver: compare with the state before it.
-        before = silver_table.snapshot_before(tag)
-        prev = spark.read.parquet(before) if before else None
-    else:
-        prev = silver_table.read() if silver_table.exists() else None
-        merged = batch if prev is None else upsert(prev, batch)
-        silver_table.commit(merged, tag)
-    silver = silver_table.read()
+    silver = add_claims(spark, claims, silver_path, tag)
     for view, path in views.values():
         table = SnapshotTable(spark, path)
-        if table.has_batch(tag):
-            continue
-        refresh_view(table, view, silver, touched_groups(prev, batch, view.keys), tag)
+        if not table.has_batch(tag):
+            earlier = silver.snapshots(before=tag)
+            stored = silver.read(before=tag) if earlier else None
+            refresh_view(table, view, silver, touched_groups(stored, claims, view.keys), batch_id)
+    if len(silver.snapshots()) > COMPACT_AFTER:
+        compact(silver)
 
 
 def run_silver_stream(
@@ -124,7 +129,7 @@ def run_silver_stream(
     targets = views or {}
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        # The batch is read several times (dedupe, upsert, touched groups).
+        # The batch is read several times (its latest deliveries, touched groups).
         cached = batch_df.persist()
         try:
             apply_batch(spark, cached, batch_id, silver_path, targets)
@@ -140,8 +145,3 @@ def run_silver_stream(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def public_silver(stored: DataFrame) -> DataFrame:
-    """The stored Silver table without its delivery bookkeeping."""
-    return stored.select(*CLAIM_COLUMNS, "_silver_processed_at")

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow.plans import claims as claim_plans
-from claimflow.plans import jobs, tables_jobs
+from claimflow.plans import jobs
 from claimflow.sources.landing import LandingLog, replay
+from claimflow.sources.silver import add_claims, current_claims
 from claimflow.sources.tables import SnapshotTable
 
 T0 = dt.datetime(2024, 3, 5, 10, 0)
@@ -128,12 +129,12 @@ def test_upserting_run_by_run_equals_one_build_and_is_idempotent(spark, edge_dir
     path = f"{tempfile.mkdtemp(prefix='edge-silver-')}/silver"
     for run in (1, 2, 3):
         loaded = claim_plans.unified_claims_with_run(replay(log, None, run)).filter(F.col("_run_id") == run)
-        tables_jobs.upsert_silver(spark, loaded.drop("_run_id"), path, f"run-{run}")
+        add_claims(spark, loaded.drop("_run_id"), path, f"run-{run}")
     # Applying run 2 again changes nothing.
     again = claim_plans.unified_claims_with_run(replay(log, None, 2)).filter(F.col("_run_id") == 2)
-    tables_jobs.upsert_silver(spark, again.drop("_run_id"), path, "run-2")
+    add_claims(spark, again.drop("_run_id"), path, "run-2")
     cols = ["unified_claim_id", "patient_id", "service_date", "total_amount", "source_system"]
-    stepwise = sorted(map(tuple, SnapshotTable(spark, path).read().select(*cols).collect()), key=str)
+    stepwise = sorted(map(tuple, current_claims(SnapshotTable(spark, path)).select(*cols).collect()), key=str)
     one_build = sorted(map(tuple, jobs.silver_unified_claims(spark, edge_dir).select(*cols).collect()), key=str)
     assert stepwise == one_build
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimflow.plans import jobs
-from claimflow.sources.tables import read_table
+from claimflow.sources.silver import current_claims, public_silver
+from claimflow.sources.tables import SnapshotTable
 from claimflow.streaming import silver_stream
 from tests.compare import assert_same_rows
 
@@ -37,16 +38,39 @@ def test_restarted_stream_processes_each_row_once(spark, sf_small):
         .start()
     )
     query.awaitTermination()
-    partial = read_table(spark, f"{root}/silver").count()
+    silver = SnapshotTable(spark, f"{root}/silver")
+    partial = silver.read().count()
     # Replaying the first batch must not add rows.
     first = spark.read.parquet(f"{root}/bronze/clinic_csv")
     silver_stream.apply_batch(spark, jobs.harmonise.harmonise_clinic(first.limit(0)), 0, f"{root}/silver", {})
-    assert read_table(spark, f"{root}/silver").count() == partial
+    assert silver.read().count() == partial
     restarted = jobs._claim_streams_from(spark, root, max_files_per_trigger=4)
     silver_stream.run_silver_stream(spark, restarted, f"{root}/silver", f"{root}/checkpoint")
-    final = silver_stream.public_silver(read_table(spark, f"{root}/silver")).select(*VALUES)
+    final = public_silver(current_claims(silver)).select(*VALUES)
     batch = jobs.silver_unified_claims(spark, sf_small).select(*VALUES)
     assert_same_rows(final, batch.toPandas())
     assert final.filter(F.col("unified_claim_id").isNotNull()).groupBy(*VALUES[:1], "source_system").count().filter(
         "count > 1"
     ).count() == 0
+
+
+def test_a_batch_writes_only_its_own_rows(spark, sf_small, monkeypatch):
+    """What a batch adds to Silver and to a view has the size of the batch; compaction changes no value."""
+    root = jobs.fresh_dir(spark, "small-batches")
+    log = jobs.LandingLog.read(spark, sf_small)
+    claims = jobs.claim_plans.unified_claims(jobs.replay(log, [jobs.HOSPITAL]))
+    few = claims.orderBy("unified_claim_id").limit(5)
+    views = {"daily": (silver_stream.DAILY_VIEW, f"{root}/daily")}
+    for batch_id, batch in enumerate([claims, few, few]):
+        silver_stream.apply_batch(spark, batch, batch_id, f"{root}/silver", views)
+    silver, daily = SnapshotTable(spark, f"{root}/silver"), SnapshotTable(spark, f"{root}/daily")
+    written = {r["version"]: r["rows"] for r in silver.commits().collect()}
+    assert written[1] > 100 and written[2] == written[3] <= 5
+    assert all(r["rows"] <= 10 for r in daily.commits().collect() if r["version"] > 1)
+    before = public_silver(current_claims(silver)).select(*VALUES).toPandas()
+    view_before = silver_stream.read_view(daily, silver_stream.DAILY_VIEW).drop("_gold_processed_at").toPandas()
+    monkeypatch.setattr(silver_stream, "COMPACT_AFTER", 1)
+    silver_stream.apply_batch(spark, few.limit(0), 3, f"{root}/silver", views)
+    assert len(silver.snapshots()) == len(daily.snapshots()) == 1
+    assert_same_rows(public_silver(current_claims(silver)).select(*VALUES), before)
+    assert_same_rows(silver_stream.read_view(daily, silver_stream.DAILY_VIEW).drop("_gold_processed_at"), view_before)
