@@ -65,5 +65,8 @@ def month_text(day: Column) -> Column:
 
 
 def round_half_up(value: Column, places: int = 2) -> Column:
-    """Round a double half away from zero after an exact decimal conversion."""
-    return F.round(value.cast("decimal(38,10)"), places).cast("double")
+    """Round a double half away from zero after an exact decimal conversion.
+
+    A value too large for that has no fraction, and stays as it is.
+    """
+    return F.coalesce(F.round(value.try_cast("decimal(38,10)"), places).cast("double"), value)

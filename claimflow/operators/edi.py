@@ -89,11 +89,12 @@ def provider_monthly_trend(kept: DataFrame) -> DataFrame:
 
 def line_total(lines: Column) -> Column:
     """Exact sum of unit prices over a claim's service lines; 0 for none."""
-    zero = F.lit(0).cast("decimal(28,2)")
+    # Room for many prices of the largest size that counts as an amount.
+    total = "decimal(38,2)"
     return F.aggregate(
         F.coalesce(lines, F.array().cast(T.ArrayType(SERVICE_LINE))),
-        zero,
-        lambda acc, x: (acc + F.coalesce(cents(x["unit_price"]), F.lit(0).cast("decimal(18,2)"))).cast("decimal(28,2)"),
+        F.lit(0).cast(total),
+        lambda acc, x: (acc + F.coalesce(cents(x["unit_price"]), F.lit(0).cast("decimal(18,2)"))).cast(total),
     )
 
 

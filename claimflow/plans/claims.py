@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators import checks
 from claimflow.operators.dedup import latest_per_key
 from claimflow.operators.harmonise import (
     CLAIM_COLUMNS,
     harmonise_clinic,
     harmonise_edi,
+    harmonise_edi_lines,
     harmonise_hospital,
     unify_claims,
 )
@@ -75,3 +77,17 @@ def silver_frame(claims_latest: DataFrame, processed_at: Column | None = None) -
 def silver_claims(replay: LoadReplay) -> DataFrame:
     """The Silver unified claims over everything the replay loaded."""
     return silver_frame(latest_claims(replay))
+
+
+def claims_with_facts(replay: LoadReplay) -> DataFrame:
+    """Harmonised loaded rows with source facts; malformed EDI lines flagged, each line parsed once."""
+    parts = []
+    if CLINIC_CSV in replay.feeds or CLINIC_PARQUET in replay.feeds:
+        clinic = harmonise_clinic(replay.clinic_combined(), checks.clinic_source_facts())
+        parts.append(clinic.withColumn("_malformed", F.lit(False)))
+    if HOSPITAL in replay.feeds:
+        hosp = harmonise_hospital(replay.bronze(HOSPITAL), checks.hospital_source_facts())
+        parts.append(hosp.withColumn("_malformed", F.lit(False)))
+    if EDI_837 in replay.feeds:
+        parts.append(harmonise_edi_lines(replay.bronze(EDI_837), checks.edi_source_facts()))
+    return unify_claims(*parts)

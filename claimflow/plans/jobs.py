@@ -29,6 +29,7 @@ from claimflow.operators.dedup import DELIVERY_ORDER, latest_per_key
 from claimflow.operators.harmonise import UNIFIED_COLUMNS
 from claimflow.plans import claims as claim_plans
 from claimflow.plans import history, tables_jobs
+from claimflow.sources import bronze, feed_schemas
 from claimflow.sources.silver import add_claims, current_claims, public_silver
 from claimflow.sources.tables import SnapshotTable, fresh_dir
 from claimflow.streaming import arrivals, bronze_store, silver_stream
@@ -68,33 +69,34 @@ def _replaced(spark: SparkSession, rows: DataFrame, table_path: str | None, name
 # ---------------------------------------------------------------- Bronze
 
 
-def bronze_ingest_all_feeds(spark: SparkSession, data_dir: str, feeds=None) -> DataFrame:
-    """Which run loaded which file path of each feed, with the rows it held."""
-    return _replay(spark, data_dir, feeds).loaded_files()
+def bronze_ingest_all_feeds(spark: SparkSession, data_dir: str, feeds=None, root: str | None = None, max_run_id: int | None = None) -> DataFrame:
+    """Load every feed into its stored Bronze table; lists which run loaded which file path, with the rows it held."""
+    return bronze.loaded_files(bronze.load_feeds(_replay(spark, data_dir, feeds, max_run_id), root or fresh_dir(spark, "bronze")))
 
 
-def bronze_ingest_clinic_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clinic CSV Bronze table after all runs."""
-    bronze = _replay(spark, data_dir, [CLINIC_CSV]).bronze(CLINIC_CSV)
-    return bronze.select(*CLINIC_VALUE_COLUMNS, "_source_feed", "_ingested_file_name", "_ingested_at")
+def _bronze_table(spark: SparkSession, data_dir: str, feed: str, columns, table_path: str | None, max_run_id: int | None) -> DataFrame:
+    table = bronze.load_feed(_replay(spark, data_dir, [feed], max_run_id), feed, table_path or fresh_dir(spark, f"bronze-{feed}"))
+    return table.read().select(*columns, "_source_feed", "_ingested_file_name", "_ingested_at")
 
 
-def bronze_ingest_clinic_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clinic Parquet Bronze table after all runs."""
-    bronze = _replay(spark, data_dir, [CLINIC_PARQUET]).bronze(CLINIC_PARQUET)
-    return bronze.select(*CLINIC_VALUE_COLUMNS, "_source_feed", "_ingested_file_name", "_ingested_at")
+def bronze_ingest_clinic_csv(spark: SparkSession, data_dir: str, table_path: str | None = None, max_run_id: int | None = None) -> DataFrame:
+    """The stored clinic CSV Bronze table after all runs."""
+    return _bronze_table(spark, data_dir, CLINIC_CSV, CLINIC_VALUE_COLUMNS, table_path, max_run_id)
 
 
-def bronze_ingest_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hospital Bronze table after all runs."""
-    bronze = _replay(spark, data_dir, [HOSPITAL]).bronze(HOSPITAL)
-    return bronze.select(*HOSPITAL_VALUE_COLUMNS, "_source_feed", "_ingested_file_name", "_ingested_at")
+def bronze_ingest_clinic_parquet(spark: SparkSession, data_dir: str, table_path: str | None = None, max_run_id: int | None = None) -> DataFrame:
+    """The stored clinic Parquet Bronze table after all runs."""
+    return _bronze_table(spark, data_dir, CLINIC_PARQUET, CLINIC_VALUE_COLUMNS, table_path, max_run_id)
 
 
-def bronze_ingest_edi_837(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested EDI-837 Bronze table after all runs, malformed lines kept as corrupt records."""
-    bronze = _replay(spark, data_dir, [EDI_837]).bronze(EDI_837)
-    return bronze.select(*DATA_FIELDS, CORRUPT, "_source_feed", "_ingested_file_name", "_ingested_at")
+def bronze_ingest_hospital(spark: SparkSession, data_dir: str, table_path: str | None = None, max_run_id: int | None = None) -> DataFrame:
+    """The stored hospital Bronze table after all runs."""
+    return _bronze_table(spark, data_dir, HOSPITAL, HOSPITAL_VALUE_COLUMNS, table_path, max_run_id)
+
+
+def bronze_ingest_edi_837(spark: SparkSession, data_dir: str, table_path: str | None = None, max_run_id: int | None = None) -> DataFrame:
+    """The stored nested EDI-837 Bronze table after all runs, malformed lines kept as corrupt records."""
+    return _bronze_table(spark, data_dir, EDI_837, [*DATA_FIELDS, CORRUPT], table_path, max_run_id)
 
 
 def bronze_clinic_combined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,28 +294,16 @@ def bronze_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 
-def _rows_with_facts(r: LoadReplay) -> DataFrame:
-    """Harmonised loaded rows with source facts; malformed EDI lines flagged, each line parsed once."""
-    parts = []
-    if CLINIC_CSV in r.feeds or CLINIC_PARQUET in r.feeds:
-        clinic = harmonise.harmonise_clinic(r.clinic_combined(), checks.clinic_source_facts())
-        parts.append(clinic.withColumn("_malformed", F.lit(False)))
-    if HOSPITAL in r.feeds:
-        hosp = harmonise.harmonise_hospital(r.bronze(HOSPITAL), checks.hospital_source_facts())
-        parts.append(hosp.withColumn("_malformed", F.lit(False)))
-    if EDI_837 in r.feeds:
-        parts.append(harmonise.harmonise_edi_lines(r.bronze(EDI_837), checks.edi_source_facts()))
-    return harmonise.unify_claims(*parts)
-
-
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed data-quality counts of loaded rows."""
-    return checks.data_quality(spark, _rows_with_facts(_replay(spark, data_dir)))
+    return checks.data_quality(spark, claim_plans.claims_with_facts(_replay(spark, data_dir)))
 
 
-def claim_quarantine(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Loaded claims with faults and their reasons, stored in a table of their own; clean rows are left out."""
-    _, quarantined = checks.split_quarantine(_rows_with_facts(_replay(spark, data_dir)))
+def claim_quarantine(spark: SparkSession, data_dir: str, table_path: str | None = None, silver_path: str | None = None) -> DataFrame:
+    """Loaded claims with faults and their reasons, stored in a table of their own; clean rows go on to Silver."""
+    r = _replay(spark, data_dir)
+    clean, quarantined = checks.split_quarantine(claim_plans.claims_with_facts(r))
+    add_claims(spark, clean.select(*UNIFIED_COLUMNS), silver_path or fresh_dir(spark, "clean-silver"), f"through-run-{_last_run_id(r.log)}")
     return _replaced(spark, quarantined, table_path, "quarantine")
 
 
@@ -439,8 +429,8 @@ def revenue_7day_moving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_member_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient ids grouped into components linked through shared member ids."""
-    bronze = _replay(spark, data_dir, [EDI_837]).bronze(EDI_837).filter(~F.col("_malformed"))
-    pairs = bronze.select(F.col("subscriber.patient_id").alias("patient_id"), F.col("subscriber.member_id").alias("member_id"))
+    lines = _replay(spark, data_dir, [EDI_837]).bronze(EDI_837).filter(~F.col("_malformed"))
+    pairs = lines.select(F.col("subscriber.patient_id").alias("patient_id"), F.col("subscriber.member_id").alias("member_id"))
     edges = pairs.filter(F.col("patient_id").isNotNull() & F.col("member_id").isNotNull()).distinct()
     nodes = pairs.filter(F.col("patient_id").isNotNull()).select("patient_id").distinct()
     return graph.link_components(edges, nodes)
@@ -496,13 +486,13 @@ def _claim_streams_from(spark: SparkSession, root: str, max_files_per_trigger: i
     streams = []
     for feed in FEEDS:
         path = f"{root}/bronze/{feed}"
-        bronze = bronze_store.stream_bronze(spark, path, max_files_per_trigger)
+        rows = bronze_store.stream_bronze(spark, path, max_files_per_trigger)
         if feed in (CLINIC_CSV, CLINIC_PARQUET):
-            streams.append(harmonise.harmonise_clinic(bronze))
+            streams.append(harmonise.harmonise_clinic(rows))
         elif feed == HOSPITAL:
-            streams.append(harmonise.harmonise_hospital(bronze))
+            streams.append(harmonise.harmonise_hospital(rows))
         else:
-            streams.append(harmonise.harmonise_edi(bronze))
+            streams.append(harmonise.harmonise_edi(rows))
     return harmonise.unify_claims(*streams)
 
 
@@ -565,13 +555,13 @@ def sql_table_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Bronze, Silver and Gold, expose them to SQL under schema ``claims``, and count them through SQL."""
     root = fresh_dir(spark, "registry")
     r, silver, gold = _stored_layers(spark, data_dir, root)
-    bronze = tables_jobs.store_bronze(spark, r, root)
-    return tables_jobs.expose_to_sql(spark, {**bronze, "silver_unified_claims": silver, **gold})
+    stored = {f"bronze_{feed}": table for feed, table in bronze.load_feeds(r, root).items()}
+    return tables_jobs.expose_to_sql(spark, {**stored, "silver_unified_claims": silver, **gold})
 
 
-def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's stored-schema fields with the load run and file that first brought them."""
-    return tables_jobs.schema_evolution(_replay(spark, data_dir))
+def bronze_schema_inference(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Fields and types found in each feed's rows, stored per load run, with the run that first brought each field."""
+    return feed_schemas.schema_fields(feed_schemas.widen_schemas(_replay(spark, data_dir), table_path or fresh_dir(spark, "feed-schemas")))
 
 
 # ---------------------------------------------------------------- further checks and trends

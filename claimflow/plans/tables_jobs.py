@@ -1,4 +1,4 @@
-"""Jobs that store layers as tables: Gold refresh, SQL registry, schema log.
+"""Jobs that store layers as tables: Gold refresh and SQL registry.
 
 Tables are committed snapshots (see :mod:`claimflow.sources.tables`), so a
 reader never sees a half-written table and a rerun with nothing new changes
@@ -9,11 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from claimflow.functions.edi import EDI_RECORD
 from claimflow.operators import summaries
-from claimflow.sources.landing import CLINIC_VALUE_COLUMNS, EDI_837, HOSPITAL, LoadReplay
 from claimflow.sources.silver import current_claims, public_silver
 from claimflow.sources.tables import SnapshotTable, register_tables
 
@@ -59,17 +56,6 @@ def table_versions(spark: SparkSession, tables: dict[str, SnapshotTable]) -> Dat
     return out
 
 
-def store_bronze(spark: SparkSession, replay: LoadReplay, root: str) -> dict[str, SnapshotTable]:
-    """Commit each replayed feed's Bronze rows (stored columns only) as a table."""
-    out = {}
-    for feed in replay.feeds:
-        df = replay.bronze(feed).drop("landing_file", "landed_at", "_run_id", "line", "line_no", "_malformed")
-        table = SnapshotTable(spark, f"{root}/bronze_{feed}")
-        table.commit(df)
-        out[f"bronze_{feed}"] = table
-    return out
-
-
 def expose_to_sql(spark: SparkSession, tables: dict[str, SnapshotTable], schema: str = "claims") -> DataFrame:
     """Register every table under ``schema`` and count each one through SQL."""
     listing = register_tables(spark, {name: t.path for name, t in tables.items()}, schema)
@@ -80,63 +66,3 @@ def expose_to_sql(spark: SparkSession, tables: dict[str, SnapshotTable], schema:
     for c in counts[1:]:
         counted = counted.unionByName(c)
     return listing.join(counted, "table_name")
-
-
-def _leaf_fields(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
-    out = []
-    for f in schema.fields:
-        name = f"{prefix}{f.name}"
-        if isinstance(f.dataType, T.StructType):
-            out.extend(_leaf_fields(f.dataType, f"{name}."))
-        else:
-            out.append((name, f.dataType.simpleString()))
-    return out
-
-
-def schema_evolution(replay: LoadReplay) -> DataFrame:
-    """Per feed, each field of its stored schema with the run and file that first brought it.
-
-    A field is present in a file when the file carries a value for it (for
-    JSON lines, when the key is written).  The stored schema after a run is
-    the union of the fields of every file loaded so far, so a field enters it
-    at the first run that loaded a file with it.
-    """
-    parts = []
-    for feed in replay.feeds:
-        bronze = replay.bronze(feed)
-        if feed == EDI_837:
-            fields = _leaf_fields(EDI_RECORD)
-            present = [
-                F.when(
-                    F.get_json_object("line", "$." + name).isNotNull(),
-                    F.struct(F.lit(name).alias("field"), F.lit(kind).alias("data_type")),
-                )
-                for name, kind in fields
-            ]
-        else:
-            names = CLINIC_VALUE_COLUMNS if feed != HOSPITAL else [c for c in bronze.columns if not c.startswith("_")]
-            types = dict(bronze.dtypes)
-            present = [
-                F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("field"), F.lit(types[c]).alias("data_type")))
-                for c in names
-                if c in types and c not in ("landing_file", "landed_at")
-            ]
-        exploded = bronze.select(
-            "_run_id", "landing_file", F.explode(F.filter(F.array(*present), lambda x: x.isNotNull())).alias("f")
-        )
-        first = exploded.groupBy("f.field", "f.data_type").agg(
-            F.min(F.struct("_run_id", "landing_file")).alias("first")
-        )
-        parts.append(
-            first.select(
-                F.lit(feed).alias("feed"),
-                "field",
-                "data_type",
-                F.col("first._run_id").alias("first_run_id"),
-                F.col("first.landing_file").alias("first_file"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

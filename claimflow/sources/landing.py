@@ -360,3 +360,24 @@ class LoadReplay:
 def replay(log: LandingLog, feeds: Iterable[str] | None = None, max_run_id: int | None = None) -> LoadReplay:
     """Replay the load schedule, optionally for some feeds or up to a run."""
     return LoadReplay(log, _check_feeds(feeds), max_run_id)
+
+
+@dataclass(frozen=True)
+class FreshLoad(LoadReplay):
+    """One load of all feeds into empty tables at the time of the last run.
+
+    Each path has only its latest version by then, for earlier ones were overwritten.
+    """
+
+    @cached_property
+    def _loaded(self) -> DataFrame:
+        # One row of the fixed-size schedule.
+        last = self.log.runs.orderBy(F.desc("run_at"), F.desc("run_id")).first()
+        there = self.log.files.filter(F.col("feed").isin(list(self.feeds)) & (F.col("landed_at") <= F.lit(last["run_at"])))
+        latest = there.groupBy("feed", F.col("file_path").alias("landing_file")).agg(F.max("landed_at").alias("landed_at"))
+        return stored(latest.withColumns({"run_id": F.lit(last["run_id"]), "run_at": F.lit(last["run_at"])}), "files-now")
+
+
+def fresh_load(log: LandingLog) -> FreshLoad:
+    """Load everything now in the landing area in one go."""
+    return FreshLoad(log, FEEDS)

@@ -22,6 +22,11 @@ from claimflow.sources.tables import SnapshotTable
 SILVER_STORED_COLUMNS = (*CLAIM_COLUMNS, "_delivery", "_silver_processed_at")
 
 
+def stored_claims(claims: DataFrame) -> DataFrame:
+    """The latest delivery per key of harmonised claims, in the columns of the Silver table."""
+    return dedupe_batch(claims).withColumn("_silver_processed_at", F.current_timestamp()).select(*SILVER_STORED_COLUMNS)
+
+
 def add_claims(spark: SparkSession, claims: DataFrame, silver_path: str, batch: str) -> SnapshotTable:
     """Add a batch of harmonised claims to the Silver table at ``silver_path``, which the first batch creates.
 
@@ -30,7 +35,7 @@ def add_claims(spark: SparkSession, claims: DataFrame, silver_path: str, batch:
     table = SnapshotTable(spark, silver_path)
     head = table.head()
     if head is None or not table.has_batch(batch):
-        rows = dedupe_batch(claims).withColumn("_silver_processed_at", F.current_timestamp()).select(*SILVER_STORED_COLUMNS)
+        rows = stored_claims(claims)
         if head is None:
             table.commit(rows, batch)
         else:
