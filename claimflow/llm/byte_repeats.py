@@ -2,14 +2,10 @@
 
 A byte goes if it lies in a string of ``window_bytes`` bytes that also starts
 anywhere else.  Sorting all suffixes by their first ``window_bytes`` bytes
-would put such strings side by side; a radix sort does it digit by digit, and
-suffixes that are alone in their group need no further digit.
-
-The first, most significant pass takes three quarters of a window as its digit.
-For it the suffixes of a window share one place: the digit with the least hash
-inside it, which any equal window picks too.  So the pass has a row for about
-fifty suffixes.  The last pass orders the suffixes left by all bytes up to
-the depth limit; groups of equals are exactly the repeated windows.
+would put such strings side by side.  Here they are grouped instead: first by a
+string of three quarters of a window, the one with the least hash inside it,
+which any equal window picks too and about fifty neighbouring windows share.
+Windows behind a string that occurs twice are then compared by all their bytes.
 """
 
 from __future__ import annotations
@@ -20,8 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.repeats import distinct_texts, for_documents, per_text, repeated_starts, shared_windows
-from claimflow.llm.text import byte_codes, covered, joined, mixed, window_hashes
+from claimflow.llm.repeats import covered, distinct_texts, for_documents, per_text, repeated_places
+from claimflow.llm.text import byte_codes, joined, mixed, window_hashes
 
 _NONE = np.uint64(2**64 - 1)
 
@@ -83,19 +79,18 @@ def without_repeats(docs: DataFrame, window_bytes: int = 400) -> DataFrame:
     are empty.  Repeated rows count as documents of their own, so they lose
     all strings long enough.
     """
-    texts = distinct_texts(docs)
-    windows = shared_windows(texts, lambda t: _first_digits(t, window_bytes), lambda t: _suffixes(t, window_bytes))
-    found = repeated_starts(windows, F.sum("copies"), F.col("seen") > 1, F.lit(True))
+    numbers, texts = distinct_texts(docs)
+    found = repeated_places(texts, numbers, lambda t: _first_digits(t, window_bytes), lambda t: _suffixes(t, window_bytes), only_later=False)
 
-    def cut(text: bytes, starts: list[int] | None) -> tuple:
-        if not starts:
+    def cut(text: bytes, places: np.ndarray | None) -> tuple:
+        if places is None:
             return len(text), 0, 0, hashlib.sha256(text).hexdigest(), text
-        gone = covered(len(text), np.array(starts), window_bytes)
+        gone = covered(len(text), places, window_bytes)
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
         return len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept
 
-    results = per_text(texts, found, cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    results = per_text(texts, numbers, found, cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     # A text that stands in several rows repeats all of itself, if it has a window at all.
     copied = (F.col("copies") > 1) & (F.col("n_bytes") >= window_bytes)
     return for_documents(docs, results).select(

@@ -2,11 +2,16 @@
 
 There are as many windows as words or bytes, far too many to shuffle.  So each
 window first stands behind a key that any equal window has too and that many
-neighbouring windows share.  Keys met once settle all their windows.  Only
-windows behind a shared key are hashed as a whole and grouped.
+neighbouring windows share.  Keys met once settle all their windows.
 
-Equal texts take part once, as the row of their least id.  All steps are one
-plan over that table of distinct texts, so its texts are shuffled once.
+Behind a shared key, neighbouring windows form a stretch, which has one row and
+one hash of its whole content.  Equal stretches repeat all their windows.
+Only where a key has stretches of different content, as at the ends of a
+repeated passage, do single windows get rows of their own.
+
+Equal texts take part once, as the row of their least id, and have a number
+that stands for them in the rows of keys, stretches and windows.  All steps are
+one plan over these texts, so the texts themselves are shuffled once.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.text import as_bytes, blocks, bound_batches, mixed, signed
+from claimflow.llm.text import as_bytes, blocks, bound_batches, mixed, range_hashes, signed
 from claimflow.sources.tables import stored
 
 #: Stands for a missing id, which counts as larger than any other.
@@ -35,17 +40,18 @@ def text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
-    """One row per distinct text: least_id, text_key, copies, text.
+def distinct_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per distinct text: its least_id, text_key, number and copies; and the same with the text.
 
-    Where a row repeats id and text of another, both are there.
+    Where a row repeats id and text of another, the texts have both.
     """
     bound_batches(docs.sparkSession)
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("least_id"), text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text")
     )
-    first = stored(rows.groupBy("text_key").agg(F.min("least_id").alias("least_id"), F.count(F.lit(1)).alias("copies")), "distinct-texts")
-    return rows.join(first, TEXT_KEY).select(*TEXT_KEY, "copies", "text")
+    first = rows.groupBy("text_key").agg(F.min("least_id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
+    first = stored(first.withColumn("number", F.monotonically_increasing_id()), "distinct-texts")
+    return first, rows.join(first, TEXT_KEY).select(*TEXT_KEY, "number", "copies", "text")
 
 
 def _in_other_terms(name: str) -> Column:
@@ -53,68 +59,153 @@ def _in_other_terms(name: str) -> Column:
     return F.negative(F.col(name))
 
 
-def _of_rows(batch: pa.RecordBatch, first: int, text: np.ndarray) -> list[pa.Array]:
-    """least_id, text_key and copies of the texts that stand from row ``first`` on."""
-    rows = pa.array(text + first)
-    return [batch.column(i).take(rows) for i in range(3)]
+def _packed(starts: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The first window of a stretch and the number of its windows as one number."""
+    return pa.array(starts.astype(np.int64) << 32 | counts.astype(np.int64))
+
+
+def with_lists(texts: DataFrame, numbers: DataFrame, rows: DataFrame, value: str, how: str = "inner") -> DataFrame:
+    """The texts with all their values in ``rows`` as a list."""
+    lists = rows.groupBy("number").agg(F.collect_list(value).alias("found"))
+    return texts.join(numbers.select(*TEXT_KEY, "number").join(lists, "number").drop("number"), TEXT_KEY, how)
 
 
-def shared_windows(texts: DataFrame, keys_of: Keys, windows_of: Windows) -> DataFrame:
-    """(window, start, least_id, text_key, copies) of every window behind a key that occurs twice."""
+def shared_by_uses(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out evenly once, however many steps of the same plan use them.
+
+    Spark would read other columns for each use and repeat the work behind
+    them.  A function that passes all columns on makes the shuffles equal, and
+    equal shuffles are done once.
+    """
+    return rows.repartition("number", "place").mapInArrow(lambda batches: batches, rows.schema)
+
+
+def _lists(batch: pa.RecordBatch, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values listed with the texts of a block, and the text of each."""
+    part = batch.column("found").slice(first, end - first)
+    return part.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(end - first), part.value_lengths().to_numpy(zero_copy_only=False))
+
+
+def shared_stretches(texts: DataFrame, numbers: DataFrame, keys_of: Keys, windows_of: Windows) -> DataFrame:
+    """(key, content, place, within, number, least_id, copies) of each stretch of windows behind a key that occurs twice.
+
+    ``within`` tells that a window occurs twice in the stretch itself.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = as_bytes(batch.column(3))
+            rows = as_bytes(batch.column("text"))
             for a, b in blocks(rows):
                 text, key, times = keys_of(rows[a:b])
-                own = _of_rows(batch, a, text)
-                yield pa.RecordBatch.from_arrays([signed(key), pa.array(times.astype(np.int8)), *own[:2]], ["key", "times", *TEXT_KEY])
+                yield pa.RecordBatch.from_arrays([signed(key), pa.array(times.astype(np.int8)), batch.column("number").take(pa.array(text + a))], ["key", "times", "number"])
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, held = as_bytes(batch.column(3)), batch.column(4)
+            rows = as_bytes(batch.column("text"))
             for a, b in blocks(rows):
-                part = held.slice(a, b - a)
-                wanted = part.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                owner = np.repeat(np.arange(b - a), part.value_lengths().to_numpy(zero_copy_only=False))
+                wanted, owner = _lists(batch, a, b)
                 text, start, key, window = windows_of(rows[a:b])
-                shared = np.isin(mixed(key + mixed(text)), mixed(wanted + mixed(owner)))
-                own = _of_rows(batch, a, text[shared])
+                shared = np.isin(mixed(key + mixed(text)), mixed(wanted.view(np.uint64) + mixed(owner)))
+                text, start, key, window = text[shared], start[shared], key[shared], window[shared]
+                new = np.ones(len(key), bool)
+                new[1:] = (text[1:] != text[:-1]) | (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)
+                first = np.flatnonzero(new)
+                end = np.append(first[1:], len(key))[: len(first)]
+                # Sorted by stretch and window, equal windows of a stretch are neighbours.
+                member = np.sort(mixed(window + mixed(np.cumsum(new))))
+                twice = len(member) > 1 and (member[1:] == member[:-1]).any()
+                within = np.zeros(len(first), bool)
+                if twice:
+                    within = np.array([len(np.unique(window[i:j])) < j - i for i, j in zip(first, end)])
+                own = pa.array(text[first] + a)
                 yield pa.RecordBatch.from_arrays(
-                    [signed(window[shared]), pa.array(start[shared].astype(np.int32)), *own],
-                    ["window", "start", *TEXT_KEY, "copies"],
+                    [
+                        signed(key[first]),
+                        signed(range_hashes(window, first, end)) if len(first) else pa.array([], pa.int64()),
+                        _packed(start[first], end - first),
+                        pa.array(within),
+                        *(batch.column(name).take(own) for name in ("number", "least_id", "copies")),
+                    ],
+                    ["key", "content", "place", "within", "number", "least_id", "copies"],
                 )
 
-    found = texts.mapInArrow(keys, "key long, times byte, least_id long, text_key long")
+    found = texts.mapInArrow(keys, "key long, times byte, number long")
     twice = found.groupBy("key").agg(F.sum("times").alias("n")).filter("n > 1").select(_in_other_terms("key").alias("_key"))
     held = found.withColumn("_key", _in_other_terms("key")).join(twice, "_key", "left_semi")
-    per_text = held.groupBy(*TEXT_KEY).agg(F.collect_list("key").alias("keys"))
-    return texts.join(per_text, TEXT_KEY).mapInArrow(windows, "window long, start int, least_id long, text_key long, copies long")
+    schema = "key long, content long, place long, within boolean, number long, least_id long, copies long"
+    return shared_by_uses(with_lists(texts, numbers, held, "key").mapInArrow(stretches, schema))
 
 
-def repeated_starts(windows: DataFrame, group: Column, is_repeat: Column, applies: Column) -> DataFrame:
-    """(least_id, text_key, starts): starts of the windows in groups with ``is_repeat`` where ``applies`` holds.
+def single_windows(texts: DataFrame, numbers: DataFrame, stretches: DataFrame, windows_of: Windows) -> DataFrame:
+    """(window, place, number, least_id) of every window in the given stretches."""
 
-    ``group`` is an aggregate over equal windows; both conditions see it as ``seen``.
-    """
-    groups = windows.groupBy("window").agg(group.alias("seen")).filter(is_repeat)
-    groups = groups.select(_in_other_terms("window").alias("_window"), "seen")
-    met = windows.withColumn("_window", _in_other_terms("window")).join(groups, "_window").filter(applies)
-    return met.groupBy(*TEXT_KEY).agg(F.collect_list("start").alias("starts"))
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = as_bytes(batch.column("text"))
+            for a, b in blocks(rows):
+                places, owner = _lists(batch, a, b)
+                text, start, _, window = windows_of(rows[a:b])
+                # A text's windows lie together, so a stretch is a range of them.
+                first = np.searchsorted(text, owner) + (places >> 32)
+                steps = np.zeros(len(text) + 1, np.int64)
+                np.add.at(steps, first, 1)
+                np.add.at(steps, first + (places & 0xFFFFFFFF), -1)
+                inside = np.flatnonzero(np.cumsum(steps[:-1]) > 0)
+                own = pa.array(text[inside] + a)
+                yield pa.RecordBatch.from_arrays(
+                    [signed(window[inside]), _packed(start[inside], np.ones(len(inside))), *(batch.column(name).take(own) for name in ("number", "least_id"))],
+                    ["window", "place", "number", "least_id"],
+                )
+
+    return with_lists(texts, numbers, stretches, "place").mapInArrow(windows, "window long, place long, number long, least_id long")
 
 
-def per_text(texts: DataFrame, found: DataFrame, cut: Callable[[bytes, list[int] | None], tuple], schema: str) -> DataFrame:
-    """least_id, text_key, copies, and what ``cut`` makes of each text and the starts found in it."""
+def repeated_places(texts: DataFrame, numbers: DataFrame, keys_of: Keys, windows_of: Windows, only_later: bool) -> DataFrame:
+    """(number, place) of stretches whose windows all occur elsewhere too, or with ``only_later`` in a text of a smaller id."""
+    rows = shared_stretches(texts, numbers, keys_of, windows_of)
+    equal = rows.groupBy("key", "content").agg(
+        F.sum("copies").alias("times"), F.min("least_id").alias("first_id"), F.min(F.struct("number", "place")).alias("one")
+    )
+    differ = rows.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.bool_or("within").alias("within"))
+    differ = differ.filter(F.col("within") | (F.col("low") != F.col("high"))).select(_in_other_terms("key").alias("_key"))
+    settled = F.col("least_id") > F.col("first_id") if only_later else F.col("times") > 1
+    groups = equal.select(_in_other_terms("key").alias("_key"), F.col("content").alias("_content"), "times", "first_id", "one")
+    keyed = rows.withColumn("_key", _in_other_terms("key"))
+    judged = keyed.join(groups, (keyed["_key"] == groups["_key"]) & (F.col("content") == F.col("_content"))).select(
+        keyed["_key"], "number", "place", "least_id", settled.alias("settled"), (F.struct("number", "place") == F.col("one")).alias("is_one")
+    )
+    judged = shared_by_uses(judged)
+    # Of equal stretches one shows its windows to stretches of other content.
+    shown = judged.filter(~F.col("settled") | F.col("is_one")).join(differ, "_key", "left_semi")
+    windows = shared_by_uses(single_windows(texts, numbers, shown, windows_of))
+    seen = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times"), F.min("least_id").alias("first_id"), F.max("least_id").alias("last_id"))
+    seen = seen.filter(F.col("first_id") < F.col("last_id") if only_later else F.col("times") > 1)
+    seen = seen.select(_in_other_terms("window").alias("_window"), "times", "first_id")
+    met = windows.withColumn("_window", _in_other_terms("window")).join(seen, "_window").filter(settled)
+    return judged.filter("settled").select("number", "place").unionByName(met.select("number", "place"))
+
+
+def covered(length: int, places: np.ndarray, width: int) -> np.ndarray:
+    """Which of ``length`` words or bytes lie in one of the windows, ``width`` long, of stretches."""
+    steps = np.zeros(length + 1, np.int64)
+    np.add.at(steps, places >> 32, 1)
+    np.add.at(steps, (places >> 32) + (places & 0xFFFFFFFF) - 1 + width, -1)
+    return np.cumsum(steps[:-1]) > 0
+
+
+def per_text(texts: DataFrame, numbers: DataFrame, places: DataFrame, cut: Callable[[bytes, np.ndarray | None], tuple], schema: str) -> DataFrame:
+    """least_id, text_key, copies, and what ``cut`` makes of each text and the repeated places found in it."""
     schema = f"least_id long, text_key long, copies long, {schema}"
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = [cut(text, starts) for text, starts in zip(as_bytes(batch.column(3)), batch.column(4).to_pylist())]
-                columns = [*batch.columns[:3], *(pa.array(c) for c in zip(*rows))]
+                found = (f.values.to_numpy() if f.is_valid else None for f in batch.column("found"))
+                rows = [cut(text, places) for text, places in zip(as_bytes(batch.column("text")), found)]
+                columns = [*(batch.column(name) for name in (*TEXT_KEY, "copies")), *(pa.array(c) for c in zip(*rows))]
                 yield pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in schema.split(", ")])
 
-    return texts.join(found, TEXT_KEY, "left").mapInArrow(results, schema)
+    return with_lists(texts, numbers, places, "place", "left").mapInArrow(results, schema)
 
 
 def for_documents(docs: DataFrame, results: DataFrame) -> DataFrame:

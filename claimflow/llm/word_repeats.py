@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.recompression import window_symbols
-from claimflow.llm.repeats import NO_ID, distinct_texts, for_documents, per_text, repeated_starts, shared_windows
-from claimflow.llm.text import covered, joined, mixed, window_hashes, word_bounds, word_hashes
+from claimflow.llm.repeats import NO_ID, covered, distinct_texts, for_documents, per_text, repeated_places
+from claimflow.llm.text import joined, mixed, window_hashes, word_bounds, word_hashes
 
 #: A name has to fit in a window with all that decides it; each round doubles what a name spans.
 TOKENS_FOR_A_ROUND = 12
@@ -53,26 +53,20 @@ def without_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     ids are not earlier than each other, and a document without an id is later
     than all others.  NULL texts have no words.  Repeated rows repeat theirs.
     """
-    texts = distinct_texts(docs)
-    windows = shared_windows(texts, lambda t: _names(t, window_words), lambda t: _windows(t, window_words))
-    found = repeated_starts(
-        windows.drop("copies"),
-        F.struct(F.min("least_id").alias("first"), F.max("least_id").alias("last")),
-        F.col("seen.first") < F.col("seen.last"),
-        F.col("least_id") > F.col("seen.first"),
-    )
+    numbers, texts = distinct_texts(docs)
+    found = repeated_places(texts, numbers, lambda t: _names(t, window_words), lambda t: _windows(t, window_words), only_later=True)
 
-    def cut(text: bytes, starts: list[int] | None) -> tuple:
+    def cut(text: bytes, places: np.ndarray | None) -> tuple:
         words, removed = text.split(), 0
         n = len(words)
-        if starts:
-            gone = covered(n, np.array(starts), window_words)
+        if places is not None:
+            gone = covered(n, places, window_words)
             removed = int(gone.sum())
             words = [w for w, g in zip(words, gone.tolist()) if not g]
         kept = b" ".join(words)
         return n, removed, hashlib.sha256(kept).hexdigest(), kept.decode()
 
-    results = per_text(texts, found, cut, "n_words long, n_removed long, kept_sha256 string, kept_text string")
+    results = per_text(texts, numbers, found, cut, "n_words long, n_removed long, kept_sha256 string, kept_text string")
     # A later copy of a text repeats all of it, if it has a window at all.
     copied = (F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) > F.col("least_id")) & (F.col("n_words") >= window_words)
     return for_documents(docs, results).select(
