@@ -5,7 +5,8 @@ anywhere else.  Sorting all suffixes by their first ``window_bytes`` bytes
 would put such strings side by side.  Here they are grouped instead: first by a
 string of three quarters of a window, the one with the least hash inside it,
 which any equal window picks too and about fifty neighbouring windows share.
-Windows behind a string that occurs twice are then compared by all their bytes.
+What is open behind a string that occurs twice is grouped by a longer string in
+the same way, and the few windows still open are compared by all their bytes.
 """
 
 from __future__ import annotations
@@ -35,31 +36,27 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def _digit_bytes(width: int) -> int:
-    return max(1, width * 3 // 4)
-
-
-def _digits(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
+def _digits(texts: list[bytes], width: int, size: int) -> tuple[np.ndarray, ...]:
     """Owner and start of every suffix with ``width`` bytes, its first digit, its bytes' codes, and all digits of the texts."""
     data, begins = joined(texts)
     codes = byte_codes(data)
-    digits = window_hashes(codes, _digit_bytes(width))
-    least = sliding_least(digits, width - _digit_bytes(width) + 1)
+    digits = window_hashes(codes, size)
+    least = sliding_least(digits, width - size + 1)
     lengths = np.maximum(np.diff(begins) - 1 - width + 1, 0)
     owner = np.repeat(np.arange(len(texts)), lengths)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + begins[owner]
     return owner, place - begins[owner], least[place] if len(place) else least[:0], place, codes, digits, begins
 
 
-def _suffixes(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    owner, start, digit, place, codes, _, _ = _digits(texts, width)
+def _suffixes(texts: list[bytes], width: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    owner, start, digit, place, codes, _, _ = _digits(texts, width, size)
     whole = window_hashes(codes, width)
     return owner, start, digit, whole[place] if len(place) else whole[:0]
 
 
-def _first_digits(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _first_digits(texts: list[bytes], width: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's first digits, and whether the bytes behind one stand there twice."""
-    owner, _, digit, _, _, digits, begins = _digits(texts, width)
+    owner, _, digit, _, _, digits, begins = _digits(texts, width, size)
     if not len(owner):
         return owner, digit, owner
     new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (digit[1:] != digit[:-1])]))
@@ -67,7 +64,7 @@ def _first_digits(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarra
     # Only bytes with hashes as small as a picked one can be such.
     small = np.flatnonzero(digits <= digit[new].max())
     text = np.searchsorted(begins, small, "right") - 1
-    inside = small + _digit_bytes(width) < begins[text + 1]
+    inside = small + size < begins[text + 1]
     seen, times = np.unique(mixed(digits[small[inside]] + mixed(text[inside])), return_counts=True)
     return owner[new][first], digit[new][first], np.minimum(times[np.searchsorted(seen, picked)], 2)
 
@@ -80,7 +77,9 @@ def without_repeats(docs: DataFrame, window_bytes: int = 400) -> DataFrame:
     all strings long enough.
     """
     numbers, texts = distinct_texts(docs)
-    found = repeated_places(texts, numbers, lambda t: _first_digits(t, window_bytes), lambda t: _suffixes(t, window_bytes), only_later=False)
+    wide, narrow = max(1, window_bytes * 3 // 4), max(1, window_bytes * 15 // 16)
+    passes = [lambda t: _suffixes(t, window_bytes, wide), lambda t: _suffixes(t, window_bytes, narrow)]
+    found = repeated_places(texts, numbers, lambda t: _first_digits(t, window_bytes, wide), passes, only_later=False)
 
     def cut(text: bytes, places: np.ndarray | None) -> tuple:
         if places is None:

@@ -86,11 +86,8 @@ def _lists(batch: pa.RecordBatch, first: int, end: int) -> tuple[np.ndarray, np.
     return part.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(end - first), part.value_lengths().to_numpy(zero_copy_only=False))
 
 
-def shared_stretches(texts: DataFrame, numbers: DataFrame, keys_of: Keys, windows_of: Windows) -> DataFrame:
-    """(key, content, place, within, number, least_id, copies) of each stretch of windows behind a key that occurs twice.
-
-    ``within`` tells that a window occurs twice in the stretch itself.
-    """
+def shared_keys(texts: DataFrame, keys_of: Keys) -> DataFrame:
+    """(key, number) of the keys that occur twice, for every text with one."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,29 +96,55 @@ def shared_stretches(texts: DataFrame, numbers: DataFrame, keys_of: Keys, window
                 text, key, times = keys_of(rows[a:b])
                 yield pa.RecordBatch.from_arrays([signed(key), pa.array(times.astype(np.int8)), batch.column("number").take(pa.array(text + a))], ["key", "times", "number"])
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = texts.mapInArrow(keys, "key long, times byte, number long")
+    twice = found.groupBy("key").agg(F.sum("times").alias("n")).filter("n > 1").select(_in_other_terms("key").alias("_key"))
+    return found.withColumn("_key", _in_other_terms("key")).join(twice, "_key", "left_semi")
+
+
+def _inside(text: np.ndarray, places: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which windows lie in one of the stretches; a text's windows lie together, so a stretch is a range of them."""
+    first = np.searchsorted(text, owner) + (places >> 32)
+    steps = np.zeros(len(text) + 1, np.int64)
+    np.add.at(steps, first, 1)
+    np.add.at(steps, first + (places & 0xFFFFFFFF), -1)
+    return np.cumsum(steps[:-1]) > 0
+
+
+def stretches(listed: DataFrame, windows_of: Windows, by: str) -> DataFrame:
+    """(key, content, place, within, number, least_id, copies) of each stretch of windows with one key.
+
+    ``by`` tells what is listed with the texts: the ``key`` that windows must
+    have, or the ``place`` of wider stretches that they must lie in.
+    ``within`` tells that a window occurs twice in the stretch itself.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = as_bytes(batch.column("text"))
             for a, b in blocks(rows):
                 wanted, owner = _lists(batch, a, b)
                 text, start, key, window = windows_of(rows[a:b])
-                shared = np.isin(mixed(key + mixed(text)), mixed(wanted.view(np.uint64) + mixed(owner)))
-                text, start, key, window = text[shared], start[shared], key[shared], window[shared]
+                if by == "key":
+                    chosen = np.isin(mixed(key + mixed(text)), mixed(wanted.view(np.uint64) + mixed(owner)))
+                else:
+                    chosen = _inside(text, wanted, owner)
+                text, start, key, window = text[chosen], start[chosen], key[chosen], window[chosen]
+                if not len(text):
+                    continue
                 new = np.ones(len(key), bool)
                 new[1:] = (text[1:] != text[:-1]) | (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)
                 first = np.flatnonzero(new)
-                end = np.append(first[1:], len(key))[: len(first)]
+                end = np.append(first[1:], len(key))
+                stretch = np.cumsum(new) - 1
                 # Sorted by stretch and window, equal windows of a stretch are neighbours.
-                member = np.sort(mixed(window + mixed(np.cumsum(new))))
-                twice = len(member) > 1 and (member[1:] == member[:-1]).any()
-                within = np.zeros(len(first), bool)
-                if twice:
-                    within = np.array([len(np.unique(window[i:j])) < j - i for i, j in zip(first, end)])
+                order = np.lexsort((window, stretch))
+                again = (window[order][1:] == window[order][:-1]) & (stretch[1:] == stretch[:-1])
+                within = np.bincount(stretch[1:][again], minlength=len(first)) > 0
                 own = pa.array(text[first] + a)
                 yield pa.RecordBatch.from_arrays(
                     [
                         signed(key[first]),
-                        signed(range_hashes(window, first, end)) if len(first) else pa.array([], pa.int64()),
+                        signed(range_hashes(window, first, end)),
                         _packed(start[first], end - first),
                         pa.array(within),
                         *(batch.column(name).take(own) for name in ("number", "least_id", "copies")),
@@ -129,60 +152,61 @@ def shared_stretches(texts: DataFrame, numbers: DataFrame, keys_of: Keys, window
                     ["key", "content", "place", "within", "number", "least_id", "copies"],
                 )
 
-    found = texts.mapInArrow(keys, "key long, times byte, number long")
-    twice = found.groupBy("key").agg(F.sum("times").alias("n")).filter("n > 1").select(_in_other_terms("key").alias("_key"))
-    held = found.withColumn("_key", _in_other_terms("key")).join(twice, "_key", "left_semi")
-    schema = "key long, content long, place long, within boolean, number long, least_id long, copies long"
-    return shared_by_uses(with_lists(texts, numbers, held, "key").mapInArrow(stretches, schema))
+    return listed.mapInArrow(find, "key long, content long, place long, within boolean, number long, least_id long, copies long")
 
 
-def single_windows(texts: DataFrame, numbers: DataFrame, stretches: DataFrame, windows_of: Windows) -> DataFrame:
-    """(window, place, number, least_id) of every window in the given stretches."""
+def single_windows(listed: DataFrame, windows_of: Windows) -> DataFrame:
+    """(window, place, number, least_id) of every window in the stretches listed with the texts."""
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = as_bytes(batch.column("text"))
             for a, b in blocks(rows):
-                places, owner = _lists(batch, a, b)
                 text, start, _, window = windows_of(rows[a:b])
-                # A text's windows lie together, so a stretch is a range of them.
-                first = np.searchsorted(text, owner) + (places >> 32)
-                steps = np.zeros(len(text) + 1, np.int64)
-                np.add.at(steps, first, 1)
-                np.add.at(steps, first + (places & 0xFFFFFFFF), -1)
-                inside = np.flatnonzero(np.cumsum(steps[:-1]) > 0)
-                own = pa.array(text[inside] + a)
+                chosen = np.flatnonzero(_inside(text, *_lists(batch, a, b)))
+                own = pa.array(text[chosen] + a)
                 yield pa.RecordBatch.from_arrays(
-                    [signed(window[inside]), _packed(start[inside], np.ones(len(inside))), *(batch.column(name).take(own) for name in ("number", "least_id"))],
+                    [signed(window[chosen]), _packed(start[chosen], np.ones(len(chosen))), *(batch.column(name).take(own) for name in ("number", "least_id"))],
                     ["window", "place", "number", "least_id"],
                 )
 
-    return with_lists(texts, numbers, stretches, "place").mapInArrow(windows, "window long, place long, number long, least_id long")
+    return listed.mapInArrow(find, "window long, place long, number long, least_id long")
 
 
-def repeated_places(texts: DataFrame, numbers: DataFrame, keys_of: Keys, windows_of: Windows, only_later: bool) -> DataFrame:
-    """(number, place) of stretches whose windows all occur elsewhere too, or with ``only_later`` in a text of a smaller id."""
-    rows = shared_stretches(texts, numbers, keys_of, windows_of)
-    equal = rows.groupBy("key", "content").agg(
-        F.sum("copies").alias("times"), F.min("least_id").alias("first_id"), F.min(F.struct("number", "place")).alias("one")
-    )
-    differ = rows.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.bool_or("within").alias("within"))
-    differ = differ.filter(F.col("within") | (F.col("low") != F.col("high"))).select(_in_other_terms("key").alias("_key"))
+def repeated_places(texts: DataFrame, numbers: DataFrame, keys_of: Keys, passes: list[Windows], only_later: bool) -> DataFrame:
+    """(number, place) of stretches whose windows all occur elsewhere too, or with ``only_later`` in a text of a smaller id.
+
+    Each pass has keys that fewer windows share than those of the one before,
+    and looks only at what that one left open.  ``keys_of`` are the keys of
+    the first.
+    """
     settled = F.col("least_id") > F.col("first_id") if only_later else F.col("times") > 1
-    groups = equal.select(_in_other_terms("key").alias("_key"), F.col("content").alias("_content"), "times", "first_id", "one")
-    keyed = rows.withColumn("_key", _in_other_terms("key"))
-    judged = keyed.join(groups, (keyed["_key"] == groups["_key"]) & (F.col("content") == F.col("_content"))).select(
-        keyed["_key"], "number", "place", "least_id", settled.alias("settled"), (F.struct("number", "place") == F.col("one")).alias("is_one")
-    )
-    judged = shared_by_uses(judged)
-    # Of equal stretches one shows its windows to stretches of other content.
-    shown = judged.filter(~F.col("settled") | F.col("is_one")).join(differ, "_key", "left_semi")
-    windows = shared_by_uses(single_windows(texts, numbers, shown, windows_of))
+    listed, by, done = with_lists(texts, numbers, shared_keys(texts, keys_of), "key"), "key", []
+    for windows_of in passes:
+        rows = shared_by_uses(stretches(listed, windows_of, by))
+        equal = rows.groupBy("key", "content").agg(
+            F.sum("copies").alias("times"), F.min("least_id").alias("first_id"), F.min(F.struct("number", "place")).alias("one")
+        )
+        differ = rows.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.bool_or("within").alias("within"))
+        differ = differ.filter(F.col("within") | (F.col("low") != F.col("high"))).select(_in_other_terms("key").alias("_key"))
+        groups = equal.select(_in_other_terms("key").alias("_of"), F.col("content").alias("_content"), "times", "first_id", "one")
+        keyed = rows.withColumn("_key", _in_other_terms("key"))
+        judged = keyed.join(groups, (F.col("_key") == F.col("_of")) & (F.col("content") == F.col("_content"))).select(
+            "_key", "number", "place", settled.alias("settled"), (F.struct("number", "place") == F.col("one")).alias("is_one")
+        )
+        judged = shared_by_uses(judged)
+        done.append(judged.filter("settled").select("number", "place"))
+        # Of equal stretches one shows its windows to stretches of other content.
+        shown = judged.filter(~F.col("settled") | F.col("is_one")).join(differ, "_key", "left_semi")
+        listed, by = with_lists(texts, numbers, shown, "place"), "place"
+    windows = single_windows(listed, passes[-1])
     seen = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times"), F.min("least_id").alias("first_id"), F.max("least_id").alias("last_id"))
     seen = seen.filter(F.col("first_id") < F.col("last_id") if only_later else F.col("times") > 1)
     seen = seen.select(_in_other_terms("window").alias("_window"), "times", "first_id")
-    met = windows.withColumn("_window", _in_other_terms("window")).join(seen, "_window").filter(settled)
-    return judged.filter("settled").select("number", "place").unionByName(met.select("number", "place"))
+    out = windows.withColumn("_window", _in_other_terms("window")).join(seen, "_window").filter(settled).select("number", "place")
+    for part in done:
+        out = out.unionByName(part)
+    return out
 
 
 def covered(length: int, places: np.ndarray, width: int) -> np.ndarray:

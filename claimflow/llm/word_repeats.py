@@ -54,7 +54,7 @@ def without_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     than all others.  NULL texts have no words.  Repeated rows repeat theirs.
     """
     numbers, texts = distinct_texts(docs)
-    found = repeated_places(texts, numbers, lambda t: _names(t, window_words), lambda t: _windows(t, window_words), only_later=True)
+    found = repeated_places(texts, numbers, lambda t: _names(t, window_words), [lambda t: _windows(t, window_words)], only_later=True)
 
     def cut(text: bytes, places: np.ndarray | None) -> tuple:
         words, removed = text.split(), 0
