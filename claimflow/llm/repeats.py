@@ -10,8 +10,8 @@ Only where a key has stretches of different content, as at the ends of a
 repeated passage, do single windows get rows of their own.
 
 Equal texts take part once, as the row of their least id, and have a number
-that stands for them in the rows of keys, stretches and windows.  All steps are
-one plan over these texts, so the texts themselves are shuffled once.
+that stands for them in the rows of keys, stretches and windows.  The texts
+themselves are shuffled once, into buckets that all later steps read.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.text import as_bytes, blocks, bound_batches, mixed, range_hashes, signed
-from claimflow.sources.tables import stored
+from claimflow.sources.tables import fresh_dir, stored
 
 #: Stands for a missing id, which counts as larger than any other.
 NO_ID = 2**63 - 1
 TEXT_KEY = ["least_id", "text_key"]
+#: Text in a bucket, about.
+BUCKET_BYTES = 64 << 20
 
 #: For some texts: the text each window belongs to, its start there, its key, and what identifies it.
 Windows = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -43,15 +45,27 @@ def text_key() -> Column:
 def distinct_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per distinct text: its least_id, text_key, number and copies; and the same with the text.
 
-    Where a row repeats id and text of another, the texts have both.
+    The texts are stored in buckets by least_id and text_key, so that joins on
+    these leave them where they are.  Where a row repeats id and text of
+    another, the texts have both.
     """
-    bound_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("least_id"), text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text")
     )
-    first = rows.groupBy("text_key").agg(F.min("least_id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
+    first = rows.groupBy("text_key").agg(
+        F.min("least_id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.max(F.octet_length("text")).alias("n_bytes")
+    )
     first = stored(first.withColumn("number", F.monotonically_increasing_id()), "distinct-texts")
-    return first, rows.join(first, TEXT_KEY).select(*TEXT_KEY, "number", "copies", "text")
+    size = first.agg(F.sum("n_bytes")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    # Dealt like the buckets, each task writes one of them.
+    texts = rows.repartition(buckets, *TEXT_KEY).join(first.drop("n_bytes").repartition(buckets, *TEXT_KEY).hint("merge"), TEXT_KEY)
+    path = fresh_dir(spark, "texts-by-key")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    texts.select(*TEXT_KEY, "number", "copies", "text").write.bucketBy(buckets, *TEXT_KEY).option("path", path).saveAsTable(table)
+    return first, spark.table(table)
 
 
 def _in_other_terms(name: str) -> Column:
@@ -70,16 +84,6 @@ def with_lists(texts: DataFrame, numbers: DataFrame, rows: DataFrame, value: str
     return texts.join(numbers.select(*TEXT_KEY, "number").join(lists, "number").drop("number"), TEXT_KEY, how)
 
 
-def shared_by_uses(rows: DataFrame) -> DataFrame:
-    """``rows`` dealt out evenly once, however many steps of the same plan use them.
-
-    Spark would read other columns for each use and repeat the work behind
-    them.  A function that passes all columns on makes the shuffles equal, and
-    equal shuffles are done once.
-    """
-    return rows.repartition("number", "place").mapInArrow(lambda batches: batches, rows.schema)
-
-
 def _lists(batch: pa.RecordBatch, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The values listed with the texts of a block, and the text of each."""
     part = batch.column("found").slice(first, end - first)
@@ -98,7 +102,8 @@ def shared_keys(texts: DataFrame, keys_of: Keys) -> DataFrame:
 
     found = texts.mapInArrow(keys, "key long, times byte, number long")
     twice = found.groupBy("key").agg(F.sum("times").alias("n")).filter("n > 1").select(_in_other_terms("key").alias("_key"))
-    return found.withColumn("_key", _in_other_terms("key")).join(twice, "_key", "left_semi")
+    held = found.select(_in_other_terms("key").alias("_key"), "number").join(twice, "_key", "left_semi")
+    return held.select(_in_other_terms("_key").alias("key"), "number")
 
 
 def _inside(text: np.ndarray, places: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -183,7 +188,7 @@ def repeated_places(texts: DataFrame, numbers: DataFrame, keys_of: Keys, passes:
     settled = F.col("least_id") > F.col("first_id") if only_later else F.col("times") > 1
     listed, by, done = with_lists(texts, numbers, shared_keys(texts, keys_of), "key"), "key", []
     for windows_of in passes:
-        rows = shared_by_uses(stretches(listed, windows_of, by))
+        rows = stored(stretches(listed, windows_of, by), "stretches")
         equal = rows.groupBy("key", "content").agg(
             F.sum("copies").alias("times"), F.min("least_id").alias("first_id"), F.min(F.struct("number", "place")).alias("one")
         )
@@ -194,12 +199,12 @@ def repeated_places(texts: DataFrame, numbers: DataFrame, keys_of: Keys, passes:
         judged = keyed.join(groups, (F.col("_key") == F.col("_of")) & (F.col("content") == F.col("_content"))).select(
             "_key", "number", "place", settled.alias("settled"), (F.struct("number", "place") == F.col("one")).alias("is_one")
         )
-        judged = shared_by_uses(judged)
+        judged = stored(judged, "judged-stretches")
         done.append(judged.filter("settled").select("number", "place"))
         # Of equal stretches one shows its windows to stretches of other content.
         shown = judged.filter(~F.col("settled") | F.col("is_one")).join(differ, "_key", "left_semi")
         listed, by = with_lists(texts, numbers, shown, "place"), "place"
-    windows = single_windows(listed, passes[-1])
+    windows = stored(single_windows(listed, passes[-1]), "open-windows")
     seen = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times"), F.min("least_id").alias("first_id"), F.max("least_id").alias("last_id"))
     seen = seen.filter(F.col("first_id") < F.col("last_id") if only_later else F.col("times") > 1)
     seen = seen.select(_in_other_terms("window").alias("_window"), "times", "first_id")
