@@ -95,15 +95,20 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _ingest_columnar(spark: SparkSession, feed: FileFeed, layout: BronzeLayout, schema: T.StructType, max_files: int) -> None:
+def feed_stream(spark: SparkSession, feed: FileFeed, schema: T.StructType, max_files: int = 1000) -> DataFrame:
+    """A Parquet or JSON feed as a streaming DataFrame with its audit columns; malformed JSON lines are kept as text."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", feed.pattern).option("maxFilesPerTrigger", max_files)
     reader = reader.options(**feed.options)
     if feed.fmt == "json":
         reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
     stream = reader.format(feed.fmt).load(feed.folder)
-    out = _audit(stream, feed.name, F.col("_metadata.file_path"))
+    return _audit(stream, feed.name, F.col("_metadata.file_path"))
+
+
+def _ingest_columnar(spark: SparkSession, feed: FileFeed, layout: BronzeLayout, schema: T.StructType, max_files: int) -> None:
     query = (
-        out.writeStream.format("parquet")
+        feed_stream(spark, feed, schema, max_files)
+        .writeStream.format("parquet")
         .option("path", layout.table(feed.name))
         .option("checkpointLocation", layout.checkpoint(feed.name))
         .trigger(availableNow=True)
