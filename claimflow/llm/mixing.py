@@ -123,7 +123,7 @@ def mix_plan(
 def mixed(docs: DataFrame, **options: float) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes it, with all columns."""
     plan = mix_plan(docs, **options).groupBy("row_key").agg(F.sum("copies").alias("_copies")).filter("_copies > 0")
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "source", "text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "source", "text").alias("row_key"))
     # Equal rows are one row here, repeated as often as all of them are taken.
     chosen = keyed.join(plan, "row_key").dropDuplicates(["row_key"])
-    return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")

@@ -184,5 +184,5 @@ def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
     )
     keys = chosen.select(F.col("first.row_key").alias("_row_key"))
-    kept = docs.withColumn("_row_key", F.xxhash64(doc_id, text)).join(keys, "_row_key", "left_semi")
-    return kept.dropDuplicates(["_row_key"]).drop("_row_key")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(doc_id, text).alias("_row_key"))
+    return rows.join(keys, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select("row.*")

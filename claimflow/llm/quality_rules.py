@@ -262,9 +262,6 @@ def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that the rules and the forest keep."""
     counted = counted_texts(docs)
     judge = kept_by(fit_forest(counted, labels)).asNondeterministic()
-    return (
-        docs.withColumn("_counts", rule_counts("text"))
-        .withColumn("_kept", judge("_counts"))
-        .filter("_kept")
-        .drop("_counts", "_kept")
-    )
+    # The columns travel as one, so none can have the name of a helper column.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), rule_counts("text").alias("counts"))
+    return rows.withColumn("kept", judge("counts")).filter("kept").select("row.*")
