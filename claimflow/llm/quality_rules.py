@@ -2,10 +2,10 @@
 
 A few plain counts describe a text: words, their length, symbols, repeated
 lines and repeated word windows.  Two fixed rules reject a text outright.
-For the rest an isolation forest looks at the counts as rates: random splits
-of good documents leave unusual ones alone after few steps, so a short mean
-path marks an anomaly.  The path length below which a document is rejected is
-calibrated on labelled rows.
+For the rest an isolation forest looks at how far the counts are beyond what
+running text has: random splits leave unusual documents alone after few steps,
+so a short mean path marks an anomaly.  The path length below which a document
+is rejected is calibrated on labelled rows.
 
 The forest is fitted on at most ``sample_rows`` labelled documents, chosen by
 a hash of the id, and is a few hundred kilobytes whatever the corpus size.
@@ -36,8 +36,11 @@ from claimflow.llm.text import (
 from claimflow.sources.tables import stored
 
 REPEAT_WINDOW = 5
-#: How far outside the rows of a tree node a row is alone: part of the whole range, and the least rate.
-MARGIN, LEAST_MARGIN = 0.5, np.float32(0.03)
+#: What running text stays within: symbols a word and a letter, letters a word, and repeated
+#: lines, words in repeated windows and unusual marks a word.
+MOST_SYMBOLS, MOST_SYMBOLS_A_LETTER = 0.02, 0.005
+WORD_LENGTHS = (3, 10)
+MOST_REPEATED_LINES, MOST_REPEATED_WORDS, MOST_MARKS = 0.05, 0.1, 0.05
 #: Bad documents that must be caught for each good one lost.
 GOOD_WEIGHT = 20.0
 SYMBOLS = b"#*$%&|<>"
@@ -114,48 +117,54 @@ def fails_base_rules(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < 10) | (100 * n_repeat_words > 20 * n_words)
 
 
-def rates(counts: np.ndarray) -> np.ndarray:
-    """What the forest looks at: counts in proportion to the text.
+def excesses(counts: np.ndarray) -> np.ndarray:
+    """What the forest looks at: how far each rate of a text is beyond that of running text.
 
-    The added 20 keeps a single symbol or capital from marking a short text.
+    A text within all bounds is all zeros, so the forest does not mistake the
+    plain variety of good texts for anomalies.
     """
     c = counts.astype(np.float32)
-    words, letters = c[:, 0] + 20, c[:, 1] + 100
-    return np.stack([c[:, 1] / words, c[:, 2] / words, c[:, 3] / words, c[:, 4] / words, c[:, 5] / letters, c[:, 6] / words], axis=1)
+    words, letters = np.maximum(c[:, 0], 1), np.maximum(c[:, 1], 1)
+    shortest, longest = WORD_LENGTHS
+    length = letters / words
+    beyond = [
+        c[:, 2] / words - MOST_SYMBOLS,
+        c[:, 2] / letters - MOST_SYMBOLS_A_LETTER,
+        np.maximum(length - longest, shortest - length),
+        c[:, 3] / words - MOST_REPEATED_LINES,
+        c[:, 4] / words - MOST_REPEATED_WORDS,
+        c[:, 6] / words - MOST_MARKS,
+    ]
+    return np.maximum(np.stack(beyond, axis=1), 0).astype(np.float32)
 
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Random binary trees as arrays: split column and value, the rows' box, and leaf path length.
+    """Random binary trees as arrays: split column and value of each node, and path length of each leaf.
 
     Node ``i`` has the children ``2 * i + 1`` and ``2 * i + 2``; a leaf has
-    column -1.  A row well outside the box of a node's rows (by ``MARGIN`` of
-    the whole range) is alone there, so its path ends at that node.
+    column -1.
     """
 
     column: np.ndarray
     value: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
     path: np.ndarray
     threshold: float = 0.0
 
     @staticmethod
-    def fit(rows: np.ndarray, trees: int = 100, tree_rows: int = 256, seed: int = 7) -> IsolationForest:
+    def fit(rows: np.ndarray, trees: int = 100, tree_rows: int = 32, seed: int = 7) -> IsolationForest:
+        """Trees of ``tree_rows`` random rows each; few rows keep similar anomalies from hiding one another."""
         rng = np.random.default_rng(seed)
         tree_rows = min(tree_rows, len(rows))
         depth = int(np.ceil(np.log2(max(2, tree_rows))))
         size = 2 ** (depth + 1) - 1
         column = np.full((trees, size), -1, np.int8)
         value, path = np.zeros((trees, size), np.float32), np.zeros((trees, size), np.float32)
-        box_low, box_high = (np.zeros((trees, size, rows.shape[1]), np.float32) for _ in range(2))
-        margin = np.maximum(MARGIN * (rows.max(axis=0) - rows.min(axis=0)), LEAST_MARGIN)
         for t in range(trees):
             todo = [(0, 0, rows[rng.choice(len(rows), tree_rows, replace=False)])]
             while todo:
                 node, level, part = todo.pop()
                 low, high = part.min(axis=0), part.max(axis=0)
-                box_low[t, node], box_high[t, node] = low - margin, high + margin
                 splittable = np.flatnonzero(high > low)
                 if level == depth or not len(splittable):
                     # The rows left in a leaf would take the mean depth of a random tree more.
@@ -167,23 +176,18 @@ class IsolationForest:
                 column[t, node], value[t, node] = c, at
                 right = part[:, c] > at
                 todo += [(2 * node + 1, level + 1, part[~right]), (2 * node + 2, level + 1, part[right])]
-        return IsolationForest(column, value, box_low, box_high, path)
+        return IsolationForest(column, value, path)
 
     def path_lengths(self, rows: np.ndarray) -> np.ndarray:
         """Mean path length of each row over all trees; short means unusual."""
         total = np.zeros(len(rows))
-        for column, value, low, high, path in zip(self.column, self.value, self.low, self.high, self.path):
-            going, node, level = np.arange(len(rows)), np.zeros(len(rows), np.int64), 0
+        for column, value, path in zip(self.column, self.value, self.path):
+            going, node = np.arange(len(rows)), np.zeros(len(rows), np.int64)
             while len(going):
-                own = rows[going]
-                outside = ((own < low[node]) | (own > high[node])).any(axis=1)
-                leaf = ~outside & (column[node] < 0)
-                total[going[outside]] += level
+                leaf = column[node] < 0
                 total[going[leaf]] += path[node[leaf]]
-                on = ~(outside | leaf)
-                going, node, own = going[on], node[on], own[on]
-                node = 2 * node + 1 + (own[np.arange(len(own)), column[node]] > value[node])
-                level += 1
+                going, node = going[~leaf], node[~leaf]
+                node = 2 * node + 1 + (rows[going, column[node]] > value[node])
         return total / len(self.column)
 
     def calibrated(self, rows: np.ndarray, good: np.ndarray) -> IsolationForest:
@@ -203,7 +207,7 @@ def fit_forest(counts: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
     """Forest and threshold from labelled rows that pass the base rules.
 
     ``counts`` has doc_id and COUNTS, ``labels`` doc_id and quality (1: good).
-    Every other row builds the trees, if good; the rest sets the threshold.
+    Every other row builds the trees, good or bad; the rest sets the threshold.
     Without enough such rows there is no forest, and only the base rules hold.
     """
     known = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -216,10 +220,10 @@ def fit_forest(counts: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
         .limit(sample_rows)
         .toPandas()
     )
-    seen, good = rates(rows[list(COUNTS)].to_numpy()), rows["quality"].to_numpy() == 1
-    if not good[::2].any():
+    if rows.empty:
         return None
-    return IsolationForest.fit(seen[::2][good[::2]]).calibrated(seen[1::2], good[1::2])
+    seen, good = excesses(rows[list(COUNTS)].to_numpy()), rows["quality"].to_numpy() == 1
+    return IsolationForest.fit(seen[::2]).calibrated(seen[1::2], good[1::2])
 
 
 def kept_by(forest: IsolationForest | None):
@@ -230,7 +234,7 @@ def kept_by(forest: IsolationForest | None):
         found = np.stack([counts.field(i).to_numpy(zero_copy_only=False) for i in range(len(COUNTS))], axis=1)
         passes = (found[:, 0] >= 10) & (100 * found[:, 4] <= 20 * found[:, 0])
         if forest is not None:
-            passes &= forest.path_lengths(rates(found)) >= forest.threshold
+            passes &= forest.path_lengths(excesses(found)) >= forest.threshold
         return pa.array(passes)
 
     return kept
