@@ -4,9 +4,9 @@ Each source gets a target of words.  Within a source every document has the
 same number of expected copies; systematic sampling lays these end to end from
 one random offset and emits the document once for every whole number that its
 stretch crosses.  Documents are laid out by size, so the words taken stay
-within about one document's size of the target.  The few documents that hold
-a large part of their source are drawn first, and the expected copies of the
-others make up for what that takes too much or too little.
+within about one document's size of the target.  The largest quarter of each
+source's documents is drawn first, and the expected copies of the others make
+up for what that takes too much or too little.
 
 One source may hold most of the corpus.  Places in the layout therefore come
 from a range partitioning over all sources, not from one sort for each.
@@ -22,8 +22,8 @@ from pyspark.sql.window import Window
 
 from claimflow.sources.tables import stored
 
-#: A document with more than this part of its source's words (1 / LARGE_PARTS) is drawn before the rest.
-LARGE_PARTS = 100
+#: The part of each source's documents, by size from the smallest, that is drawn last.
+DRAWN_LAST = 0.75
 WORD = "[^\\x20\\x09-\\x0D]+"
 
 
@@ -64,12 +64,17 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def _placed(sized: DataFrame) -> DataFrame:
-    """Add ``place``, the 1-based position of each row in its source by size, then key."""
+    """Add ``place``, the 1-based position of each row in its source by size, then key, and ``places``, their number."""
     dealt = sized.repartitionByRange("source", "size", "row_key").withColumn("part", F.spark_partition_id())
     dealt = stored(dealt, "mix-layout")
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy("part", "source").agg(F.count(F.lit(1)).alias("rows"))
-    offsets = offsets.select(F.col("part").alias("_part"), F.col("source").alias("_source"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    offsets = offsets.select(
+        F.col("part").alias("_part"),
+        F.col("source").alias("_source"),
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"),
+        F.sum("rows").over(Window.partitionBy("source")).alias("places"),
+    )
     inside = F.row_number().over(Window.partitionBy("part", "source").orderBy("size", "row_key"))
     return (
         dealt.withColumn("inside", inside)
@@ -102,17 +107,17 @@ def mix_plan(
     laid_out = stored(
         _placed(sized)
         .join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumns({"start": offset, "rate": even_rate, "large": F.col("size") * LARGE_PARTS > F.col("source_size")})
+        .withColumns({"start": offset, "rate": even_rate, "first": F.col("place") > F.col("places") * DRAWN_LAST})
         .withColumn("copies", _copies("rate"))
-        .drop("_source"),
+        .drop("_source", "places"),
         "mix-places",
     )
-    left = F.col("target") - F.coalesce(F.sum(F.when(F.col("large"), F.col("copies") * F.col("size"))), F.lit(0))
-    small = F.sum(F.when(~F.col("large"), F.col("size")))
+    left = F.col("target") - F.coalesce(F.sum(F.when(F.col("first"), F.col("copies") * F.col("size"))), F.lit(0))
+    rest_size = F.sum(F.when(~F.col("first"), F.col("size")))
     rest = laid_out.groupBy(F.col("source").alias("_source"), "target").agg(
-        F.when(small > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(most)), left / small))).otherwise(F.lit(0.0)).alias("rest_rate")
+        F.when(rest_size > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(most)), left / rest_size))).otherwise(F.lit(0.0)).alias("rest_rate")
     )
-    copies = F.when(F.col("large"), F.col("copies")).otherwise(_copies("rest_rate"))
+    copies = F.when(F.col("first"), F.col("copies")).otherwise(_copies("rest_rate"))
     return (
         laid_out.join(rest.drop("target"), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", copies)
