@@ -34,6 +34,8 @@ BITS = 64
 HASH_SEED = 42
 #: Shingles whose bits are counted at once.
 COUNTED_AT_ONCE = 1 << 16
+#: Fingerprints whose variants one task emits.
+EMITTED_AT_ONCE = 1 << 13
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -140,7 +142,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     masks = F.array(*[F.struct(F.lit(b).cast("tinyint").alias("band"), F.lit(k).alias("keep"), F.lit(f).alias("flip")) for b, k, f in variant_masks(max_bits)])
     name = fingerprints.columns[0]
-    variants = fingerprints.select(F.col(name).alias("point"), F.explode(masks).alias("m")).select(
+    # The fingerprints alone fill few tasks; their variants are over a hundred times as many.
+    spread = fingerprints.repartition(fingerprints.count() // EMITTED_AT_ONCE + 1)
+    variants = spread.select(F.col(name).alias("point"), F.explode(masks).alias("m")).select(
         "m.band", F.col("point").bitwiseAND(F.col("m.keep")).bitwiseXOR(F.col("m.flip")).alias("variant"), "point"
     )
     met = variants.repartition("band", "variant").sortWithinPartitions("band", "variant", "point")
