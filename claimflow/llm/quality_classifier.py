@@ -129,13 +129,13 @@ def corpus_sums(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def fit_model(texts: list[bytes], good: np.ndarray, sums: np.ndarray | None = None, steps: int = 600, seed: int = 3) -> QualityModel:
-    """The network from four fifths of the texts, the temperature from the rest.
+def untrained(sums: np.ndarray) -> QualityModel:
+    """A model with the word vectors of :func:`neighbour_sums` and no network yet."""
+    return QualityModel(word_vectors(sums), np.zeros(1), np.ones(1), ())
 
-    ``sums`` are the :func:`neighbour_sums` of the corpus; without them, the texts are the corpus.
-    """
-    start = QualityModel(word_vectors(neighbour_sums([texts]) if sums is None else sums), np.zeros(1), np.ones(1), ())
-    x = start.pooled(texts)
+
+def fit_network(start: QualityModel, x: np.ndarray, good: np.ndarray, steps: int = 600, seed: int = 3) -> QualityModel:
+    """The network from four fifths of the pooled texts ``x``, the temperature from the rest."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
     rest, own = order[: len(x) // 5], order[len(x) // 5 :]
@@ -181,13 +181,23 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000,
     Without labelled rows every score is 0.5.  NULL texts count as empty.
     """
     bound_batches(docs.sparkSession)
+    start = untrained(corpus_sums(docs))
+
+    @F.arrow_udf("array<float>")
+    def pooled(texts: pa.Array) -> pa.Array:
+        found = start.pooled(as_bytes(texts))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.ravel()))
+
     known = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").filter(~is_held_out())
     known = known.groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").toArrow()
+    # One small row for each labelled id, however long or often repeated its text is.
+    labelled = docs.join(F.broadcast(known), "doc_id").select("doc_id", "quality", F.xxhash64("text").alias("at"), pooled("text").alias("pooled"))
+    rows = labelled.groupBy("doc_id").agg(F.min(F.struct("at", "quality", "pooled")).alias("row")).select("doc_id", "row.*").toArrow()
     model = None
     if rows.num_rows:
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        model = fit_model(as_bytes(rows["text"]), rows["quality"].to_numpy() == 1, corpus_sums(docs))
+        rows = rows.sort_by("doc_id")
+        x = np.array(rows["pooled"].to_pylist(), np.float32)
+        model = fit_network(start, x, rows["quality"].to_numpy() == 1)
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(as_bytes(texts)) if model else np.full(len(texts), 0.5))
