@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.parsing import utc_date, utc_hour
 from claimflow.sources.landing import FEEDS, LandingLog
-from claimflow.sources.tables import SnapshotTable
+from claimflow.sources.tables import SnapshotTable, stored
 
 
 def rows_per_file_version(log: LandingLog) -> DataFrame:
@@ -62,6 +62,8 @@ def run_arrival_monitor(
     schema = spark.read.parquet(arrival_path).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(arrival_path)
     table = SnapshotTable(spark, out_path)
+    # Stored, so that micro-batches don't count the landed rows again.
+    counts = stored(rows_per_file_version(log), "file-row-counts")
 
     def publish(batch_df: DataFrame, batch_id: int) -> None:
         tag = str(batch_id)
@@ -69,7 +71,7 @@ def run_arrival_monitor(
             table.commit(batch_df, tag)
 
     query = (
-        hourly_arrivals(stream, rows_per_file_version(log))
+        hourly_arrivals(stream, counts)
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
