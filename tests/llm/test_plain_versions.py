@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import tokenizers as hf_tokenizers
 import xxhash
 
@@ -106,6 +107,21 @@ def test_forest_rejects_unusual_documents_by_their_paths(spark):
     assert all(kept == good for kept, good in unseen)
 
 
+def test_every_labelled_document_counts_for_the_threshold(spark):
+    """The only five bad documents, of 25,000, are the last by the hash that the trees draw by."""
+    docs = spark.range(25_000).withColumnRenamed("id", "doc_id")
+    bad = [r.doc_id for r in docs.orderBy(F.xxhash64("doc_id").desc()).limit(5).collect()]
+    is_bad = F.col("doc_id").isin(bad)
+    made = {c: F.lit(0) for c in quality_rules.COUNTS} | {"n_words": F.lit(100), "word_chars": F.lit(500)}
+    # Good documents have many symbols or many marks, bad ones both.
+    made["n_symbols"] = F.when(is_bad | (F.col("doc_id") % 10 == 0), 60).otherwise(0)
+    made["n_marks"] = F.when(is_bad | (F.col("doc_id") % 10 == 1), 60).otherwise(0)
+    counts = docs.select("doc_id", *[made[c].cast("long").alias(c) for c in quality_rules.COUNTS])
+    forest = quality_rules.fit_forest(counts, docs.select("doc_id", (~is_bad).cast("int").alias("quality")))
+    kept = counts.select("doc_id", quality_rules.kept_by(forest)(F.struct(*quality_rules.COUNTS)).alias("kept"))
+    assert sorted(r.doc_id for r in kept.filter("NOT kept").collect()) == sorted(bad)
+
+
 def test_path_lengths_follow_every_tree():
     rows = np.random.default_rng(3).random((50, 3)).astype(np.float32)
     forest = quality_rules.IsolationForest.fit(rows, trees=5, tree_rows=16)
