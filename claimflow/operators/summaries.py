@@ -17,21 +17,31 @@ def _stamp(now: Column | None) -> Column:
     return now if now is not None else F.current_timestamp()
 
 
-def financial_summary_daily(silver: DataFrame, now: Column | None = None) -> DataFrame:
-    """Per (service_date, source_system): claims with an id, revenue, largest claim."""
+def _claim_count(copies: Column | None) -> Column:
+    """Rows with an id, each counted ``copies`` times."""
+    if copies is None:
+        return F.count("unified_claim_id")
+    return F.coalesce(F.sum(F.when(F.col("unified_claim_id").isNotNull(), copies)), F.lit(0)).cast("bigint")
+
+
+def financial_summary_daily(silver: DataFrame, now: Column | None = None, copies: Column | None = None) -> DataFrame:
+    """Per (service_date, source_system): claims with an id, revenue, largest claim.
+
+    ``copies`` tells how many equal claims a row stands for (one without it).
+    """
     return silver.groupBy("service_date", "source_system").agg(
-        F.count("unified_claim_id").alias("total_claim_count"),
-        exact_sum(F.col("total_amount")).alias("total_revenue"),
+        _claim_count(copies).alias("total_claim_count"),
+        exact_sum(F.col("total_amount"), copies).alias("total_revenue"),
         F.max("total_amount").alias("max_single_claim_amount"),
         _stamp(now).alias("_gold_processed_at"),
     )
 
 
-def patient_summary(silver: DataFrame, now: Column | None = None) -> DataFrame:
-    """Per patient across sources: claims, spend, first and last visit date."""
+def patient_summary(silver: DataFrame, now: Column | None = None, copies: Column | None = None) -> DataFrame:
+    """Per patient across sources: claims, spend, first and last visit date; ``copies`` as in the daily summary."""
     return silver.groupBy("patient_id").agg(
-        F.count("unified_claim_id").alias("lifetime_visits"),
-        exact_sum(F.col("total_amount")).alias("lifetime_spend"),
+        _claim_count(copies).alias("lifetime_visits"),
+        exact_sum(F.col("total_amount"), copies).alias("lifetime_spend"),
         F.min("service_date").alias("first_visit_date"),
         F.max("service_date").alias("last_visit_date"),
         _stamp(now).alias("_gold_processed_at"),

@@ -53,22 +53,18 @@ def current_claims(table: SnapshotTable) -> DataFrame:
     return table.read() if len(table.snapshots()) == 1 else latest_deliveries(table.read())
 
 
-def claims_of_groups(table: SnapshotTable, groups: DataFrame) -> DataFrame:
-    """Current claims whose column values are among ``groups``, NULL equal to NULL.
+def replaced_claims(table: SnapshotTable, batch: str) -> DataFrame:
+    """Claims (CLAIM_COLUMNS) that stopped counting, or never did, because of the batch ``batch``.
 
-    Only claims that ever had a delivery in one of the groups are looked at,
-    so a few groups cost two scans of the table and little shuffling.
+    For each key of the batch that was stored before, that is the earlier one
+    of the delivery that counted until then and the batch's own.
     """
-
-    def inside(rows: DataFrame) -> DataFrame:
-        return rows.join(groups, [rows[c].eqNullSafe(groups[c]) for c in groups.columns], "left_semi")
-
-    if len(table.snapshots()) == 1:
-        return inside(table.read())
-    met = inside(table.read())
-    keys = met.select(*KEY).filter(F.col(KEY[0]).isNotNull()).distinct()
-    deliveries = table.read().join(keys, list(KEY), "left_semi")
-    return inside(latest_deliveries(deliveries)).unionByName(met.filter(F.col(KEY[0]).isNull()).select(*SILVER_STORED_COLUMNS))
+    new = table.added(batch).select(*KEY, F.col("_delivery").alias("_new"))
+    # A delivery holds the claim's values, so only keys and deliveries are shuffled.
+    met = table.read(before=batch).select(*KEY, F.col("_delivery").alias("_old")).join(new, list(KEY))
+    both = met.groupBy(*KEY).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    earlier = both.withColumn("_earlier", F.when(F.col("_old") < F.col("_new"), F.col("_old")).otherwise(F.col("_new")))
+    return earlier.select(*[c if c in KEY else F.col(f"_earlier.{c}").alias(c) for c in CLAIM_COLUMNS])
 
 
 def compact(table: SnapshotTable) -> None:

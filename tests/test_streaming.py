@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from claimflow.plans import jobs
-from claimflow.sources.silver import current_claims, public_silver
+from claimflow.sources.silver import current_claims, public_silver, replaced_claims
 from claimflow.sources.tables import SnapshotTable
 from claimflow.streaming import silver_stream
 from tests.compare import assert_same_rows
@@ -74,3 +76,31 @@ def test_a_batch_writes_only_its_own_rows(spark, sf_small, monkeypatch):
     assert len(silver.snapshots()) == len(daily.snapshots()) == 1
     assert_same_rows(public_silver(current_claims(silver)).select(*VALUES), before)
     assert_same_rows(silver_stream.read_view(daily, silver_stream.DAILY_VIEW).drop("_gold_processed_at"), view_before)
+
+
+def test_a_batch_takes_back_only_what_it_replaced(spark):
+    """Corrections move claims to other patients and days; views follow without another look at whole groups."""
+    root = jobs.fresh_dir(spark, "replaced")
+    schema = "unified_claim_id string, patient_id string, service_date date, total_amount double, source_system string, landing_file string, landed_at timestamp, _ingested_at timestamp"
+    views = {"daily": (silver_stream.DAILY_VIEW, f"{root}/daily"), "patients": (silver_stream.PATIENT_VIEW, f"{root}/patients")}
+
+    def row(claim, patient, day, amount, arrived):
+        at = dt.datetime(2026, 1, arrived)
+        return claim, patient, dt.date(2026, 1, day), amount, "S", f"file{arrived}", at, at
+
+    batches = [
+        [row("a", "p", 1, 9.0, 5), row("b", "p", 2, 4.0, 5), row("c", "q", 1, 7.0, 5), row(None, "p", 1, 1.0, 5), row(None, "p", 1, 1.0, 5)],
+        # "a" moves to another patient and day; an older delivery of "b" comes late; "c" comes again unchanged.
+        [row("a", "r", 3, 2.5, 6), row("b", "q", 9, 99.0, 4), row("c", "q", 1, 7.0, 5), row(None, "p", 1, 1.0, 6)],
+        [row("a", "r", 3, 3.5, 7)],
+    ]
+    replaced = [set(), {("a", "p", 9.0), ("b", "q", 99.0), ("c", "q", 7.0)}, {("a", "r", 2.5)}]
+    silver = SnapshotTable(spark, f"{root}/silver")
+    for i, batch in enumerate(batches):
+        silver_stream.apply_batch(spark, spark.createDataFrame(batch, schema), i, f"{root}/silver", views)
+        if i:
+            assert {(r.unified_claim_id, r.patient_id, r.total_amount) for r in replaced_claims(silver, str(i)).collect()} == replaced[i]
+    daily = silver_stream.read_view(SnapshotTable(spark, f"{root}/daily"), silver_stream.DAILY_VIEW).drop("_gold_processed_at").collect()
+    assert sorted((r[0].day, *r[2:]) for r in daily) == [(1, 1, 10.0, 7.0), (2, 1, 4.0, 4.0), (3, 1, 3.5, 3.5)]
+    patients = silver_stream.read_view(SnapshotTable(spark, f"{root}/patients"), silver_stream.PATIENT_VIEW).collect()
+    assert sorted((r[0], r[1], r[2], r[3].day, r[4].day) for r in patients) == [("p", 1, 7.0, 1, 2), ("q", 1, 7.0, 1, 1), ("r", 1, 3.5, 3, 3)]
