@@ -16,13 +16,17 @@ from claimflow.sources.landing import LoadReplay
 RUN_PARTITION = "_load_run"
 
 
-def write_bronze_by_run(replay: LoadReplay, root: str) -> dict[str, str]:
-    """Write each replayed feed's Bronze rows under ``root/<feed>``, partitioned by run."""
+def write_bronze_by_run(replay: LoadReplay, root: str, as_landed: bool = False) -> dict[str, str]:
+    """Write each replayed feed's Bronze rows under ``root/<feed>``, partitioned by run.
+
+    With ``as_landed``, the replay clusters the rows before it parses them, which shuffles less.
+    """
     paths = {}
     for feed in replay.feeds:
         path = f"{root}/{feed}"
-        bronze = replay.bronze(feed).withColumn(RUN_PARTITION, F.col("_run_id"))
-        bronze.hint("rebalance", F.col(RUN_PARTITION)).write.partitionBy(RUN_PARTITION).mode("errorifexists").parquet(path)
+        bronze = replay.bronze(feed, by_run=True) if as_landed else replay.bronze(feed).hint("rebalance", F.col("_run_id"))
+        bronze = bronze.withColumn(RUN_PARTITION, F.col("_run_id"))
+        bronze.write.option("compression", "zstd").partitionBy(RUN_PARTITION).mode("errorifexists").parquet(path)
         paths[feed] = path
     return paths
 

@@ -104,3 +104,11 @@ def test_a_batch_takes_back_only_what_it_replaced(spark):
     assert sorted((r[0].day, *r[2:]) for r in daily) == [(1, 1, 10.0, 7.0), (2, 1, 4.0, 4.0), (3, 1, 3.5, 3.5)]
     patients = silver_stream.read_view(SnapshotTable(spark, f"{root}/patients"), silver_stream.PATIENT_VIEW).collect()
     assert sorted((r[0], r[1], r[2], r[3].day, r[4].day) for r in patients) == [("p", 1, 7.0, 1, 2), ("q", 1, 7.0, 1, 1), ("r", 1, 3.5, 3, 3)]
+
+
+def test_rows_are_brought_together_before_they_are_parsed(spark, sf_small):
+    replay = jobs.replay(jobs.LandingLog.read(spark, sf_small), [jobs.EDI_837])
+    by_run = replay.bronze(jobs.EDI_837, by_run=True)
+    plan = by_run._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.index("from_json") < plan.index("RebalancePartitions")
+    assert by_run.exceptAll(replay.bronze(jobs.EDI_837)).count() == 0 and by_run.count() > 0
